@@ -1,0 +1,69 @@
+"""Per-record state functions: one output row per input record.
+
+Spark's stateful aggregations emit one row per key and batch.  A per-record
+function instead emits, for every record, the key's aggregate so far.  This
+runs ``applyInPandasWithState``: Spark shuffles records by key, and the function
+receives one key's rows of the micro-batch (as Arrow batches) together with the
+key's state ``(total, count)``, which the state store keeps across batches and
+restarts.  Within a batch, rows are taken in order of the order column; rows
+with equal order value (redelivered copies) get equal results.  Across batches,
+order is arrival order.  One key's rows of one micro-batch are held in memory,
+so micro-batches are bounded with ``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+
+STATE_SCHEMA = StructType([StructField("total", DoubleType()), StructField("count", LongType())])
+
+
+def _running(
+    keys: Sequence[str], order: str, value: str | None, out: str, mean: bool
+):
+    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True)
+        total, count = state.get if state.exists else (0.0, 0)
+        rows = rows.sort_values(order, kind="stable")
+        weights = rows[value].astype("float64") if value else pd.Series(1.0, index=rows.index)
+        cum_total = weights.cumsum() + total
+        cum_count = pd.Series(1, index=rows.index).cumsum() + count
+        # Copies share their order value; each gets the totals after the last copy.
+        frame = pd.DataFrame({order: rows[order], "t": cum_total, "c": cum_count})
+        last = frame.groupby(order, sort=False)[["t", "c"]].transform("last")
+        result = rows[list(keys) + [order]].copy()
+        result[out] = (last["t"] / last["c"]) if mean else last["c"].astype("int64")
+        state.update((float(cum_total.iloc[-1]), int(cum_count.iloc[-1])))
+        yield result
+
+    return step
+
+
+def running_per_record(
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    out: str,
+    value: str | None = None,
+    mean: bool = True,
+) -> DataFrame:
+    """Add ``out`` to every record: the running mean of ``value`` (or the running count).
+
+    The result holds ``keys``, ``order`` and ``out``.
+    """
+    fields = [stream.schema[k] for k in keys] + [stream.schema[order]]
+    out_type = DoubleType() if mean else LongType()
+    schema = StructType([StructField(f.name, f.dataType) for f in fields] + [StructField(out, out_type)])
+    cols = list(keys) + [order] + ([value] if value else [])
+    return stream.select(*cols).groupBy(*keys).applyInPandasWithState(
+        _running(keys, order, value, out, mean),
+        schema,
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
