@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.skew import DEFAULT_SKEW, SkewSettings, salted_join
+from tidewater.operators.skew import DEFAULT_SKEW, SkewSettings, hot_keys, salted_join
 
 
 @dataclass(frozen=True)
@@ -92,20 +92,37 @@ def attach_endpoint(
     attrs: list[str],
     how: str = "left",
     settings: SkewSettings = DEFAULT_SKEW,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``<end>_<attr>`` columns with the attributes of the ``end`` vertex of each edge."""
+    """Add ``<end>_<attr>`` columns with the attributes of the ``end`` vertex of each edge.
+
+    ``hot`` may give the hot endpoint ids (see :func:`hot_keys`) when ``edges``
+    is itself the result of a join and counting it again would be wasteful.
+    """
     side = vertices.select(
         F.col("id").alias(end), *[F.col(a).alias(f"{end}_{a}") for a in attrs]
     )
-    return salted_join(edges, side, end, how, settings)
+    return salted_join(edges, side, end, how, settings, hot=hot)
+
+
+def attach_both_endpoints(
+    edges: DataFrame,
+    vertices: DataFrame,
+    attrs: list[str],
+    how: str = "left",
+    settings: SkewSettings = DEFAULT_SKEW,
+) -> DataFrame:
+    """Attach both endpoints; hot ids of each end are counted on the plain edges."""
+    hot_dst = hot_keys(edges, "dst", settings)
+    with_src = attach_endpoint(edges, vertices, "src", attrs, how, settings)
+    return attach_endpoint(with_src, vertices, "dst", attrs, how, settings, hot=hot_dst)
 
 
 def triplets(
     vertices: DataFrame, edges: DataFrame, attrs: list[str], settings: SkewSettings = DEFAULT_SKEW
 ) -> DataFrame:
     """Every edge with the attributes of both endpoints (null for unknown endpoints)."""
-    with_src = attach_endpoint(edges, vertices, "src", attrs, "left", settings)
-    return attach_endpoint(with_src, vertices, "dst", attrs, "left", settings)
+    return attach_both_endpoints(edges, vertices, attrs, "left", settings)
 
 
 def aggregate_messages(
@@ -143,7 +160,5 @@ def subgraph(graph: Graph, keep: Column, settings: SkewSettings = DEFAULT_SKEW)
     """Vertices passing ``keep`` and the edges whose two endpoints both pass."""
     kept = graph.vertices.where(keep)
     flags = kept.select("id", F.lit(True).alias("ok"))
-    edges = graph.edges
-    for end in ("src", "dst"):
-        edges = salted_join(edges, flags.withColumnRenamed("id", end), end, "inner", settings).drop("ok")
-    return Graph(kept, edges)
+    edges = attach_both_endpoints(graph.edges, flags, ["ok"], "inner", settings)
+    return Graph(kept, edges.drop("src_ok", "dst_ok"))

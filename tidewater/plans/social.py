@@ -50,10 +50,8 @@ def social_graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dangling_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges whose source, destination or both have no person row."""
     ids = read_table(spark, tables_dir, "persons").select(F.col("person_id").alias("id")).distinct()
-    edges = follows(spark, tables_dir)
-    for end in ("src", "dst"):
-        flags = ids.select(F.col("id").alias(end), F.lit(True).alias(f"{end}_known"))
-        edges = salted_join(edges, flags, end, "left")
+    flags = ids.select("id", F.lit(True).alias("known"))
+    edges = g.attach_both_endpoints(follows(spark, tables_dir), flags, ["known"], "left")
     missing = (
         F.when(F.col("src_known").isNull() & F.col("dst_known").isNull(), F.lit("both"))
         .when(F.col("src_known").isNull(), F.lit("src"))
@@ -260,8 +258,7 @@ def _named_triplets(spark: SparkSession, tables_dir: str, strong_only: bool) ->
     graph = follower_graph(spark, tables_dir)
     edges = graph.edges.where(F.col("likes") > 5) if strong_only else graph.edges
     named = graph.vertices.where(F.col("name").isNotNull()).select("id", "name")
-    with_names = g.attach_endpoint(edges, named, "src", ["name"], "inner")
-    return g.attach_endpoint(with_names, named, "dst", ["name"], "inner")
+    return g.attach_both_endpoints(edges, named, ["name"], "inner")
 
 
 def likes_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

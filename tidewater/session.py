@@ -33,6 +33,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     settings = {
+        # Takes effect only when this call starts the JVM (local runs and tests).
+        "spark.driver.memory": "16g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",
