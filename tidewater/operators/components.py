@@ -9,7 +9,7 @@ thousands of rounds as plain minimum-label propagation would.
 Vertices are ordered by ``(xxhash64(id), id)`` rather than by id: the bound
 holds for a random order, and a chain numbered in sequence would otherwise be
 the worst case.  Edges are kept as ``x -> y`` with ``x > y`` in that order.
-Each round is checkpointed to cut lineage.  The loop stops when the edges form
+Each round is written to the shared working folder to cut lineage.  The loop stops when the edges form
 a star forest (every vertex points at most once, and only at a vertex that
 points nowhere), which is exactly the fixed point.  Reaching ``max_rounds``
 raises instead of returning partial labels.
@@ -17,11 +17,13 @@ raises instead of returning partial labels.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidewater.operators.skew import DEFAULT_SKEW, SkewSettings, hot_from_counts, salted_join
-from tidewater.session import ensure_checkpoint_dir
+from tidewater.session import materialize
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -60,36 +62,69 @@ def connected_components(
     edge endpoint;
     ``edges`` has ``src`` and ``dst``.  Self-loops and repeated edges are harmless.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     a, b = _order_key(F.col("src")), _order_key(F.col("dst"))
     current = (
         edges.where(F.col("src") != F.col("dst"))
         .select(F.greatest(a, b).alias("x"), F.least(a, b).alias("y"))
         .distinct()
-        .checkpoint(eager=True)
     )
+    current = materialize(current, "components")
     for _ in range(max_rounds):
-        stats = _star_stats(current).checkpoint(eager=True)
+        # Per-vertex stats are cached for this round only: the check, the hot
+        # lists and both star steps read them.
+        stats = _star_stats(current).persist(StorageLevel.MEMORY_AND_DISK)
         not_star = stats.where((F.col("outs") > 1) | ((F.col("outs") >= 1) & (F.col("ins") >= 1)))
         if not_star.isEmpty():
+            stats.unpersist()
             return _labels(vertex_ids, current, settings)
-        current = _small_star(_large_star(current, stats, settings), settings).checkpoint(eager=True)
+        hot_in, hot_out = _hot_lists(stats, settings)
+        current = materialize(
+            _small_star(_large_star(current, stats, hot_in, settings), hot_out, settings), "components"
+        )
+        stats.unpersist()
     raise ComponentsDidNotConverge(f"components not settled after {max_rounds} rounds")
 
 
-def _large_star(edges: DataFrame, stats: DataFrame, settings: SkewSettings) -> DataFrame:
+def _hot_lists(stats: DataFrame, settings: SkewSettings) -> tuple[DataFrame, DataFrame]:
+    """Hot targets (many in-edges) and hot sources (many out-edges), fetched in one pass.
+
+    Both lists are bounded by ``max_hot_keys`` and come back as small local
+    tables for the salted joins.
+    """
+    t = settings.hot_rows
+    rows = (
+        stats.where((F.col("ins") >= t) | (F.col("outs") >= t))
+        .orderBy(F.greatest("ins", "outs").desc())
+        .limit(2 * settings.max_hot_keys)
+        .collect()
+    )
+    spark = stats.sparkSession
+
+    def listed(column: str, key: str) -> DataFrame:
+        picked = sorted((r for r in rows if r[column] >= t), key=lambda r: -r[column])[: settings.max_hot_keys]
+        salts = [min(-(-r[column] // settings.rows_per_salt), settings.max_salts) for r in picked]
+        schema = StructType([StructField(key, stats.schema["v"].dataType), StructField("__salts", IntegerType())])
+        return spark.createDataFrame([(r["v"], n) for r, n in zip(picked, salts)], schema)
+
+    return listed("ins", "y"), listed("outs", "x")
+
+
+def _large_star(edges: DataFrame, stats: DataFrame, hot: DataFrame, settings: SkewSettings) -> DataFrame:
     """Point every edge ``x -> y`` at y's smallest neighbour (or y itself)."""
     targets = stats.select(F.col("v").alias("y"), F.col("m"))
-    hot = hot_from_counts(stats.select(F.col("v").alias("y"), "ins"), "y", "ins", settings)
     joined = salted_join(edges, targets, "y", "left", settings, hot=hot)
     return joined.select("x", F.coalesce(F.col("m"), F.col("y")).alias("y"))
 
 
-def _small_star(edges: DataFrame, settings: SkewSettings) -> DataFrame:
-    """Link every vertex and its smaller neighbours to the smallest of them."""
-    mins = edges.groupBy("x").agg(F.min("y").alias("m"), F.count(F.lit(1)).alias("n"))
-    hot = hot_from_counts(mins, "x", "n", settings)
-    joined = salted_join(edges, mins.select("x", "m"), "x", "inner", settings, hot=hot)
+def _small_star(edges: DataFrame, hot: DataFrame, settings: SkewSettings) -> DataFrame:
+    """Link every vertex and its smaller neighbours to the smallest of them.
+
+    Large-star keeps each vertex's number of out-edges, so the out-degrees of
+    the round's stats bound the rows per key here and give the hot keys
+    without another count.
+    """
+    mins = edges.groupBy("x").agg(F.min("y").alias("m"))
+    joined = salted_join(edges, mins, "x", "inner", settings, hot=hot)
     return joined.select(
         F.when(F.col("y") == F.col("m"), F.col("x")).otherwise(F.col("y")).alias("x"),
         F.col("m").alias("y"),

@@ -2,8 +2,9 @@
 
 A dictionary of a few hundred or thousand entries is cheaper as a map literal
 inside the projection than as a join: no shuffle, no regrouping of exploded
-rows.  The size is checked first (a count, then a bounded collect); a larger
-table returns ``None`` so the caller takes its join-based path instead.
+rows.  The size is checked while fetching (at most ``max_entries + 1`` rows
+come back); a larger table returns ``None`` so the caller takes its join-based
+path instead.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ MAX_LOOKUP_ENTRIES = 50_000
 
 def lookup_map(df: DataFrame, key: str, value: str, max_entries: int = MAX_LOOKUP_ENTRIES) -> Column | None:
     """A literal map ``key -> value`` from ``df`` (keys unique), or None if it has too many rows."""
-    if df.count() > max_entries:
-        return None
     rows = df.select(key, value).limit(max_entries + 1).collect()
     if len(rows) > max_entries:
         return None

@@ -4,7 +4,8 @@ A sort-merge join sends every row of a key to one task, so a key holding a
 third of the rows becomes one task holding a third of the work.  ``salted_join``
 finds such hot keys with an aggregation that combines map-side (one partial
 count per key per task), keeps at most ``max_hot_keys`` of them so the list is
-safe to broadcast, and spreads each hot key's rows over several salt values.
+small enough to fetch and broadcast, and spreads each hot key's rows over
+several salt values.  When no key is hot the join is planned as a plain join.
 The other side's row for a hot key is repeated once per salt, so every row still
 meets exactly the rows it would meet without salting: the result is unchanged.
 """
@@ -65,13 +66,19 @@ def salted_join(
     """Join ``big`` (possibly skewed on ``on``) with ``small`` (few rows per key).
 
     ``how`` is ``inner`` or ``left`` (all rows of ``big`` kept).  ``hot`` may pass
-    a precomputed result of :func:`hot_keys` for ``big``.
+    a precomputed result of :func:`hot_keys` or :func:`hot_from_counts`.  The hot
+    list is fetched first; it holds at most ``max_hot_keys`` rows.  With no hot
+    key the plan is a plain equi-join; otherwise the listed keys are salted.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot if hot is not None else hot_keys(big, on, settings))
+    listed = hot if hot is not None else hot_keys(big, on, settings)
+    rows = listed.limit(settings.max_hot_keys).collect()
+    if not rows:
+        return big.join(small, on, how)
+    hot_local = F.broadcast(big.sparkSession.createDataFrame(rows, listed.schema))
     salted_big = (
-        big.join(hot, on, "left")
+        big.join(hot_local, on, "left")
         .withColumn(
             _SALT,
             F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(
@@ -81,7 +88,7 @@ def salted_join(
         .drop(_SALTS)
     )
     salted_small = (
-        small.join(hot, on, "left")
+        small.join(hot_local, on, "left")
         .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)))
         .drop(_SALTS)
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import ensure_checkpoint_dir
+from tidewater.session import materialize
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
@@ -45,12 +45,11 @@ def top_k_distinct_keys(
     best rows; past ``max_rows`` the exact fallback reduces to one row per key
     with an aggregation (map-side combined, then shuffled by key) before ranking.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     n = max(first_rows or 4 * k, k)
     while n <= max_rows:
-        # A reliable checkpoint keeps the n candidate rows, so the final plan
-        # reads them back instead of scanning the input again.
-        candidates = top_k_by_score(df, key, score, n).checkpoint(eager=True)
+        # The n candidate rows are stored, so the final plan reads them back
+        # instead of scanning the input again.
+        candidates = materialize(top_k_by_score(df, key, score, n), "top_k")
         stats = candidates.agg(
             F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys")
         ).first()

@@ -16,7 +16,7 @@ from tidewater.operators import graph as g
 from tidewater.operators.components import connected_components
 from tidewater.operators.skew import salted_join
 from tidewater.operators.topk import top_k
-from tidewater.session import read_table
+from tidewater.session import materialize, read_table
 
 TRIPLET_COLUMNS = ["src", "src_name", "src_age", "dst", "dst_name", "dst_age", "likes"]
 
@@ -170,7 +170,7 @@ def components_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 def component_sizes_over_30(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vertices and edges of each component of the over-thirty subgraph."""
     sub = _over_30(spark, tables_dir)
-    labels = connected_components(sub.vertices.select("id"), sub.edges).checkpoint(eager=True)
+    labels = materialize(connected_components(sub.vertices.select("id"), sub.edges), "component_labels")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_vertices"))
     edge_labels = salted_join(sub.edges.select("src"), labels.withColumnRenamed("id", "src"), "src", "inner")
     edge_counts = edge_labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_edges"))

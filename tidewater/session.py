@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _ROOT_CONF = "spark.checkpoint.dir"
 
@@ -94,3 +94,15 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table; later projections and filters are pushed into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared working root and read it back.
+
+    This cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the chain) and computes ``df`` once, where ``checkpoint()``
+    computes an uncached input a second time to write it.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidewater.session import materialize
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -64,7 +66,7 @@ class KeyedUpsertTable:
         top = self.stored_rows(spark).agg(F.max(BATCH_COLUMN)).first()[0]
         if top is None:
             return
-        snapshot = self.latest(spark, order).checkpoint(eager=True)
+        snapshot = materialize(self.latest(spark, order), "compaction")
         self.write_batch(snapshot, int(top) + 1)
 
 
