@@ -103,6 +103,7 @@ def test_decode_xml_text(spark, text, want):
         (users.top_users_distinct_reputation, users.TOP_USERS_DISTINCT_REPUTATION_SQL),
         (users.top_users_cells, users.TOP_USERS_CELLS_SQL),
         (users.parse_user_dump, users.PARSE_USER_DUMP_SQL),
+        (users.decode_user_text, users.DECODE_USER_TEXT_SQL),
     ],
 )
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])

@@ -138,3 +138,23 @@ SELECT id, reputation,
            lambda p, i: NOT list_contains(n[i + 1:], p[1]))) AS attrs
 FROM valid
 """
+
+_DECODE_SQL = r"""array_to_string(list_transform(
+    list_zip(regexp_split_to_array({col}, '&#(x[0-9A-Fa-f]{{1,6}}|[0-9]{{1,7}});'),
+             list_append(list_transform(regexp_extract_all({col}, '&#(x[0-9A-Fa-f]{{1,6}}|[0-9]{{1,7}});', 1),
+                 lambda r: chr(CASE WHEN r[1] = 'x' THEN CAST('0x' || r[2:] AS INTEGER) ELSE CAST(r AS INTEGER) END)),
+                 '')),
+    lambda z: replace(replace(replace(replace(replace(z[1], '&lt;', '<'), '&gt;', '>'), '&quot;', '"'),
+                              '&apos;', ''''), '&amp;', '&') || z[2]), '')"""
+
+
+def _decoded(name: str) -> str:
+    value = f"v[len(n) - list_position(list_reverse(n), '{name}') + 1]"
+    return _DECODE_SQL.format(col=value)
+
+
+DECODE_USER_TEXT_SQL = _CLASSIFIED_LINES_SQL + f"""
+SELECT id, {_decoded('DisplayName')} AS display_name, {_decoded('Location')} AS location,
+       {_decoded('AboutMe')} AS about_me
+FROM valid
+"""
