@@ -22,7 +22,7 @@ from tidewater.sinks.keyed_records import publish_records, read_records
 from tidewater.sinks.tables import create_table_if_absent, write_and_read, write_quarantine
 from tidewater.streaming import runner
 from tidewater.streaming.sources import keyed_record_stream
-from tidewater.streaming.state import running_per_record
+from tidewater.streaming.running import RunningTotals
 from tidewater.streaming.upsert import AppendTable, KeyedUpsertTable
 
 TOPIC = "avg"
@@ -123,10 +123,6 @@ AVERAGE_SCHEMA = StructType([
 
 RESULT_TABLE_SCHEMA = StructType([StructField("word", StringType()), StructField("count", FloatType())])
 
-RUNNING_SCHEMA = StructType([
-    StructField("seq", LongType()), StructField("key", StringType()), StructField("running_avg", DoubleType()),
-])
-
 LATEST_SCHEMA = StructType([
     StructField("key", StringType()), StructField("value", StringType()), StructField("seq", LongType()),
 ])
@@ -206,14 +202,17 @@ def job_key_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_per_record_average(spark: SparkSession, source: LogSource, work: str) -> DataFrame:
-    """For every usable record, the average of its key's values so far (ordered by seq)."""
+    """For every usable record, the average of its key's values so far (ordered by seq).
+
+    Records with equal seq (redelivered copies) get equal averages.  Each
+    micro-batch is computed in parallel even when one key holds most records.
+    """
     records = usable(source.stream(spark)).select("seq", "key", "number")
-    running = running_per_record(records, ["key"], "seq", "running_avg", value="number", mean=True)
-    table = AppendTable(f"{work}/records", RUNNING_SCHEMA)
-    table.create_if_absent(spark)
-    runner.run_available(running.select("seq", "key", "running_avg"), table.write_batch,
-                         f"{work}/checkpoint", "append")
-    return table.rows(spark)
+    sink = RunningTotals(f"{work}/running", [("key", StringType())], ("seq", LongType()),
+                         "running_avg", value="number", mean=True)
+    sink.create_if_absent(spark)
+    runner.run_available(records, sink.write_batch, f"{work}/checkpoint", "append")
+    return sink.rows(spark).select("seq", "key", "running_avg")
 
 
 def per_record_running_average(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from tidewater.operators.lookup import lookup_map
 from tidewater.session import read_table, run_dir
 from tidewater.streaming import runner
 from tidewater.streaming.sources import post_stream
-from tidewater.streaming.state import running_per_record
+from tidewater.streaming.running import RunningTotals
 from tidewater.streaming.upsert import AppendTable, KeyedUpsertTable
 
 ENGLISH = "en"
@@ -177,10 +177,6 @@ RESULT_TABLE_SCHEMA = StructType([
     StructField("country", StringType()), StructField("sentiment", StringType()), StructField("count", IntegerType()),
 ])
 
-PER_RECORD_SCHEMA = StructType([
-    StructField("post_id", LongType()), StructField("country", StringType()),
-    StructField("class", IntegerType()), StructField("count_so_far", LongType()),
-])
 
 
 def run_post_capture(spark: SparkSession, source: PostSource, work: str) -> DataFrame:
@@ -272,12 +268,11 @@ def job_country_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_per_record_counts(spark: SparkSession, source: PostSource, weights: Column, work: str) -> DataFrame:
     """For every counted post, the running count of its (country, class) so far, by post id."""
     posts = _classified_stream(spark, source, weights, dedup=False)
-    running = running_per_record(posts, ["country", "class"], "post_id", "count_so_far", mean=False)
-    table = AppendTable(f"{work}/records", PER_RECORD_SCHEMA)
-    table.create_if_absent(spark)
-    runner.run_available(running.select("post_id", "country", "class", "count_so_far"), table.write_batch,
-                         f"{work}/checkpoint", "append")
-    return table.rows(spark)
+    sink = RunningTotals(f"{work}/running", [("country", StringType()), ("class", IntegerType())],
+                         ("post_id", LongType()), "count_so_far", mean=False)
+    sink.create_if_absent(spark)
+    runner.run_available(posts, sink.write_batch, f"{work}/checkpoint", "append")
+    return sink.rows(spark).select("post_id", "country", "class", "count_so_far")
 
 
 def per_record_sentiment_count(spark: SparkSession, tables_dir: str) -> DataFrame:

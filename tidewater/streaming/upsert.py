@@ -58,6 +58,20 @@ class KeyedUpsertTable:
             .select("row.*")
         )
 
+    def latest_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The table as it stood before batch ``batch_id`` (later batches ignored).
+
+        A replayed batch therefore sees the same earlier state as its first run.
+        """
+        values = [f.name for f in self.schema.fields]
+        return (
+            self.stored_rows(spark)
+            .where(F.col(BATCH_COLUMN) < batch_id)
+            .groupBy(*self.keys)
+            .agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("row"))
+            .select("row.*")
+        )
+
     def compact(self, spark: SparkSession, order: str = BATCH_COLUMN) -> None:
         """Rewrite the latest rows as one batch folder past every stored batch.
 
