@@ -26,6 +26,7 @@ def _post_rows(rows, start=0):
     return out
 
 
+# Posts made up for the test.
 GOLDEN = [
     ("Great pandemic news. Awful weather.", "en", "Sweden"),
     ("bad awful PANDEMIC", "en", "Sweden"),

@@ -9,7 +9,7 @@ from tidewater.plans import social
 
 from .oracle import assert_matches_sql
 
-# Six people and eight follows; likes on each edge.
+# Six people and eight follows, made up for the test; likes on each edge.
 PEOPLE = [(1, "Alice", 28), (2, "Bob", 27), (3, "Charlie", 65), (4, "David", 42), (5, "Ed", 55), (6, "Fran", 50)]
 EDGES = [(2, 1, 7), (2, 4, 2), (3, 2, 4), (3, 6, 3), (4, 1, 1), (5, 2, 2), (5, 3, 8), (5, 6, 3)]
 

@@ -12,17 +12,17 @@ from .oracle import assert_matches_sql
 
 TINY = SkewSettings(hot_rows=3, max_hot_keys=5, rows_per_salt=2, max_salts=4)
 
-# Eight songs whose tag sets give the known similar pairs:
+# Eight songs made up for the test, whose tag sets give known similar pairs:
 # 0-1 is 6/7; 1-2, 3-4 and 5-6 are 5/7; 6-7 is 3/4; no other pair reaches 0.7.
 EIGHT = [
-    (0, "Fancy", [88, 90, 107, 115, 155, 173, 190]),
-    (1, "Any Girl", [88, 90, 115, 155, 173, 190]),
-    (2, "I'm Going In", [72, 90, 115, 155, 173, 190]),
-    (3, "Roll With It", [22, 33, 38, 75, 107, 144]),
-    (4, "You Lie", [22, 33, 38, 50, 75, 144]),
-    (5, "Everything Falls", [0, 83, 101, 117, 138, 140]),
-    (6, "Needful Hands", [0, 1, 83, 101, 138, 140]),
-    (7, "Bring The Rain", [0, 1, 83, 100, 101, 138, 140, 168]),
+    (0, "Blue Hour", [88, 90, 107, 115, 155, 173, 190]),
+    (1, "Late Train", [88, 90, 115, 155, 173, 190]),
+    (2, "Paper Moons", [72, 90, 115, 155, 173, 190]),
+    (3, "Salt Road", [22, 33, 38, 75, 107, 144]),
+    (4, "Glass Harbor", [22, 33, 38, 50, 75, 144]),
+    (5, "North Light", [0, 83, 101, 117, 138, 140]),
+    (6, "Copper Sky", [0, 1, 83, 101, 138, 140]),
+    (7, "Slow Tide", [0, 1, 83, 100, 101, 138, 140, 168]),
 ]
 
 

@@ -9,6 +9,7 @@ from tidewater.operators.topk import top_k_distinct_keys
 
 from .oracle import assert_matches_sql
 
+# Dump lines made up for the test; several are deliberately malformed.
 SMALL_DUMP = [
     '<?xml version="1.0" encoding="utf-8"?>',
     "<users>",

@@ -245,7 +245,7 @@ def keyed_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_keyed_upsert(spark, table_source(tables_dir), run_dir(spark, "keyed_upsert_latest"))
 
 
-# Reference SQL (DuckDB dialect) over ``kv_records``.
+# The results stated in SQL (DuckDB dialect) over ``kv_records``.
 
 _NUMBERED_SQL = r"""
 WITH r AS (

@@ -282,7 +282,7 @@ def per_record_sentiment_count(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-# Reference SQL (DuckDB dialect) over ``posts`` and ``lexicon``.  Rows are
+# The results stated in SQL (DuckDB dialect) over ``posts`` and ``lexicon``.  Rows are
 # numbered first because redelivered copies are identical rows.
 
 _SCORED_SQL = r"""

@@ -273,7 +273,7 @@ def strong_likes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("src", "dst", F.concat(F.col("src_name"), F.lit(" loves "), F.col("dst_name")).alias("line"))
 
 
-# Reference SQL (DuckDB dialect) over ``persons`` and ``follows``.  The shared
+# The results stated in SQL (DuckDB dialect) over ``persons`` and ``follows``.  The shared
 # prefix builds the vertex set; components use a recursive reachability query.
 
 def _graph_prefix(recursive: bool = False) -> str:

@@ -61,7 +61,7 @@ def decode_user_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_dump.decoded_text(_lines(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return.  Each
+# The results of the jobs above stated in SQL (DuckDB dialect).  Each
 # reads the ``user_dump`` table and shares the line classification below.
 
 _CLASSIFIED_LINES_SQL = r"""
