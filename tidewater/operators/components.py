@@ -9,8 +9,8 @@ thousands of rounds as plain minimum-label propagation would.
 Vertices are ordered by ``(xxhash64(id), id)`` rather than by id: the bound
 holds for a random order, and a chain numbered in sequence would otherwise be
 the worst case.  Edges are kept as ``x -> y`` with ``x > y`` in that order.
-Each round is written to the shared working folder to cut lineage.  The loop stops when the edges form
-a star forest (every vertex points at most once, and only at a vertex that
+Every few rounds the edges are written to the shared working folder to cut
+lineage.  The loop stops when the edges form a star forest (every vertex points at most once, and only at a vertex that
 points nowhere), which is exactly the fixed point.  Reaching ``max_rounds``
 raises instead of returning partial labels.
 """
@@ -55,49 +55,74 @@ def connected_components(
     edges: DataFrame,
     max_rounds: int = 100,
     settings: SkewSettings = DEFAULT_SKEW,
+    write_every: int = 1,
 ) -> DataFrame:
     """``(id, component)`` for every id of ``vertex_ids``, ignoring edge direction.
 
     ``vertex_ids`` has a column ``id``, holds each id once and must contain every
-    edge endpoint;
-    ``edges`` has ``src`` and ``dst``.  Self-loops and repeated edges are harmless.
+    edge endpoint; ``edges`` has ``src`` and ``dst``.  Self-loops and repeated
+    edges are harmless.  The edge set is written to the shared working folder
+    every ``write_every`` rounds (cutting the lineage) and cached in between.
     """
+    level = StorageLevel.MEMORY_AND_DISK
     a, b = _order_key(F.col("src")), _order_key(F.col("dst"))
-    current = (
+    current = materialize(
         edges.where(F.col("src") != F.col("dst"))
         .select(F.greatest(a, b).alias("x"), F.least(a, b).alias("y"))
-        .distinct()
+        .distinct(),
+        "components",
     )
-    current = materialize(current, "components")
-    for _ in range(max_rounds):
-        # Per-vertex stats are cached for this round only: the check, the hot
-        # lists and both star steps read them.
-        stats = _star_stats(current).persist(StorageLevel.MEMORY_AND_DISK)
-        not_star = stats.where((F.col("outs") > 1) | ((F.col("outs") >= 1) & (F.col("ins") >= 1)))
-        if not_star.isEmpty():
+    release: list[DataFrame] = []
+    for round_no in range(1, max_rounds + 1):
+        stats = _star_stats(current).persist(level)
+        settled, hot_in, hot_out = _inspect(stats, settings)
+        # The previous round's caches were read by the job above for the last time.
+        for cached in release:
+            cached.unpersist()
+        release = [stats]
+        if settled:
+            stars = materialize(current, "components")
             stats.unpersist()
-            return _labels(vertex_ids, current, settings)
-        hot_in, hot_out = _hot_lists(stats, settings)
-        current = materialize(
-            _small_star(_large_star(current, stats, hot_in, settings), hot_out, settings), "components"
-        )
-        stats.unpersist()
+            if current.is_cached:
+                current.unpersist()
+            return _labels(vertex_ids, stars, settings)
+        following = _small_star(_large_star(current, stats, hot_in, settings), hot_out, settings)
+        if round_no % write_every == 0:
+            following = materialize(following, "components")
+        else:
+            following = following.persist(level)
+        if current.is_cached:
+            release.append(current)
+        current = following
+    for cached in release:
+        cached.unpersist()
     raise ComponentsDidNotConverge(f"components not settled after {max_rounds} rounds")
 
 
-def _hot_lists(stats: DataFrame, settings: SkewSettings) -> tuple[DataFrame, DataFrame]:
-    """Hot targets (many in-edges) and hot sources (many out-edges), fetched in one pass.
+def _inspect(stats: DataFrame, settings: SkewSettings) -> tuple[bool, DataFrame, DataFrame]:
+    """Whether the edges form a star forest, and the hot targets and sources, in one pass.
 
-    Both lists are bounded by ``max_hot_keys`` and come back as small local
-    tables for the salted joins.
+    The fetch keeps at most ``2 * max_hot_keys + 1`` flagged vertices, hot ones
+    first; only when that many hot vertices exist is the star test repeated on
+    its own.
     """
     t = settings.hot_rows
+    limit = 2 * settings.max_hot_keys + 1
+    not_star = (F.col("outs") > 1) | ((F.col("outs") >= 1) & (F.col("ins") >= 1))
+    hot = (F.col("ins") >= t) | (F.col("outs") >= t)
     rows = (
-        stats.where((F.col("ins") >= t) | (F.col("outs") >= t))
-        .orderBy(F.greatest("ins", "outs").desc())
-        .limit(2 * settings.max_hot_keys)
+        stats.select("v", "ins", "outs", not_star.alias("bad"), hot.alias("hot"))
+        .where(F.col("bad") | F.col("hot"))
+        .orderBy(F.col("hot").desc(), F.greatest("ins", "outs").desc())
+        .limit(limit)
         .collect()
     )
+    if any(r["bad"] for r in rows):
+        settled = False
+    elif len(rows) < limit:
+        settled = True
+    else:
+        settled = stats.where(not_star).isEmpty()
     spark = stats.sparkSession
 
     def listed(column: str, key: str) -> DataFrame:
@@ -106,7 +131,7 @@ def _hot_lists(stats: DataFrame, settings: SkewSettings) -> tuple[DataFrame, Dat
         schema = StructType([StructField(key, stats.schema["v"].dataType), StructField("__salts", IntegerType())])
         return spark.createDataFrame([(r["v"], n) for r, n in zip(picked, salts)], schema)
 
-    return listed("ins", "y"), listed("outs", "x")
+    return settled, listed("ins", "y"), listed("outs", "x")
 
 
 def _large_star(edges: DataFrame, stats: DataFrame, hot: DataFrame, settings: SkewSettings) -> DataFrame:

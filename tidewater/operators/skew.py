@@ -55,6 +55,15 @@ def hot_keys(df: DataFrame, key: str, settings: SkewSettings = DEFAULT_SKEW) ->
     )
 
 
+def fetch_hot(hot: DataFrame, settings: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+    """Fetch a hot-key list (at most ``max_hot_keys`` rows) into a small local table.
+
+    Reusing the fetched table in several joins avoids recomputing the list.
+    """
+    rows = hot.limit(settings.max_hot_keys).collect()
+    return hot.sparkSession.createDataFrame(rows, hot.schema)
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,
