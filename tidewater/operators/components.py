@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidewater.operators.skew import DEFAULT_SKEW, SkewSettings, hot_from_counts, salted_join
-from tidewater.session import materialize
+from tidewater.session import materialize, materialize_at, run_dir
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -63,8 +63,11 @@ def connected_components(
     edge endpoint; ``edges`` has ``src`` and ``dst``.  Self-loops and repeated
     edges are harmless.  The edge set is written to the shared working folder
     every ``write_every`` rounds (cutting the lineage) and cached in between.
+    Rounds alternate between two folders, each overwriting the edges of two
+    writes before, which nothing reads any more; storage stays at two copies.
     """
     level = StorageLevel.MEMORY_AND_DISK
+    work = run_dir(edges.sparkSession, "components")
     a, b = _order_key(F.col("src")), _order_key(F.col("dst"))
     current = materialize(
         edges.where(F.col("src") != F.col("dst"))
@@ -88,7 +91,7 @@ def connected_components(
             return _labels(vertex_ids, stars, settings)
         following = _small_star(_large_star(current, stats, hot_in, settings), hot_out, settings)
         if round_no % write_every == 0:
-            following = materialize(following, "components")
+            following = materialize_at(following, f"{work}/round-{(round_no // write_every) % 2}")
         else:
             following = following.persist(level)
         if current.is_cached:
