@@ -144,3 +144,16 @@ def test_approx_edges_are_exact_and_recall(spark, sf_mid):
     approx = {(r.src, r.dst): r.weight for r in songs.similar_song_edges_approx(spark, sf_mid).collect()}
     assert all(k in exact and exact[k] == approx[k] for k in approx)
     assert len(approx) >= 0.9 * len(exact)
+
+
+def test_join_fallbacks_match_map_lookups(spark, odd_dir, monkeypatch):
+    import tidewater.operators.lookup as lookup
+
+    with_maps = {(r.src, r.dst): r.weight for r in songs.similar_song_edges(spark, odd_dir).collect()}
+    names_map = {r.song_id: r.tags for r in songs.songs_with_tag_names(spark, odd_dir).collect()}
+    unknown_map = {tuple(r) for r in songs.unknown_tag_references(spark, odd_dir).collect()}
+    monkeypatch.setattr(lookup, "MAX_LOOKUP_ENTRIES", 3)
+    with_joins = {(r.src, r.dst): r.weight for r in songs.similar_song_edges(spark, odd_dir).collect()}
+    names_join = {r.song_id: r.tags for r in songs.songs_with_tag_names(spark, odd_dir).collect()}
+    unknown_join = {tuple(r) for r in songs.unknown_tag_references(spark, odd_dir).collect()}
+    assert with_joins == with_maps and names_join == names_map and unknown_join == unknown_map

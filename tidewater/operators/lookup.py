@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 MAX_LOOKUP_ENTRIES = 50_000
 
 
-def lookup_map(df: DataFrame, key: str, value: str, max_entries: int = MAX_LOOKUP_ENTRIES) -> Column | None:
-    """A literal map ``key -> value`` from ``df`` (keys unique), or None if it has too many rows."""
+def lookup_map(df: DataFrame, key: str, value: str, max_entries: int | None = None) -> Column | None:
+    """A literal map ``key -> value`` from ``df`` (keys unique), or None if it has too many rows.
+
+    ``max_entries`` defaults to the module's ``MAX_LOOKUP_ENTRIES``.
+    """
+    if max_entries is None:
+        max_entries = MAX_LOOKUP_ENTRIES
     rows = df.select(key, value).limit(max_entries + 1).collect()
     if len(rows) > max_entries:
         return None
