@@ -161,10 +161,16 @@ def components_over_30(spark: SparkSession, tables_dir: str) -> DataFrame:
     return connected_components(sub.vertices.select("id"), sub.edges)
 
 
+def vertex_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vertex id once: person ids and edge endpoints, in one aggregation."""
+    people = read_table(spark, tables_dir, "persons").select(F.col("person_id").alias("id"))
+    ends = follows(spark, tables_dir).select(F.explode(F.array("src", "dst")).alias("id"))
+    return people.unionByName(ends).where(F.col("id").isNotNull()).distinct()
+
+
 def components_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component label (smallest id) of every vertex of the whole graph."""
-    vertices = all_vertices(spark, tables_dir).select("id")
-    return connected_components(vertices, follows(spark, tables_dir))
+    return connected_components(vertex_ids(spark, tables_dir), follows(spark, tables_dir))
 
 
 def component_sizes_over_30(spark: SparkSession, tables_dir: str) -> DataFrame:
