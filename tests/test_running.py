@@ -69,3 +69,25 @@ def test_state_function_per_record(spark, scratch):
     rows = []
     runner.run_available(out, lambda df, _: rows.extend(df.collect()), os.path.join(scratch, "ck"), "append")
     assert sorted((r.key, r.seq, r.avg) for r in rows) == [("a", 0, 2.0), ("a", 2, 3.0), ("a", 3, 5.0), ("b", 1, 10.0)]
+
+
+def test_interval_trigger_keeps_running_until_stopped(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tidewater.streaming.upsert import KeyedUpsertTable
+
+    landing = os.path.join(scratch, "in")
+    _write(spark, landing, "p0", [("a", 0, 2.0), ("b", 1, 4.0)])
+    table = KeyedUpsertTable(os.path.join(scratch, "t"), spark.createDataFrame([], "key string, total double").schema,
+                             ["key"])
+    table.create_if_absent(spark)
+    stream = folder_stream(spark, landing + "/*", spark.createDataFrame([], SCHEMA).schema)
+    totals = stream.groupBy("key").agg(F.sum("v").alias("total"))
+    query = runner.start(totals, table.write_batch, os.path.join(scratch, "ck"), "update", interval="1 second")
+    try:
+        query.processAllAvailable()
+        _write(spark, landing, "p1", [("a", 2, 5.0)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert {r.key: r.total for r in table.latest(spark).collect()} == {"a": 7.0, "b": 4.0}
