@@ -139,3 +139,18 @@ def test_decode_matches_python(spark, odd_dir):
         src = raw[r.id]
         assert r.about_me == decode(src.attrs.get("AboutMe"))
         assert r.display_name == decode(src.display_name)
+
+
+def test_top_k_same_under_repartitioning(spark):
+    import random
+
+    rng = random.Random(4)
+    rows = [(rng.randrange(300), rng.randrange(50)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "id long, reputation int")
+    best = {}
+    for i, r in rows:
+        best[i] = max(best.get(i, r), r)
+    want = sorted(best.items(), key=lambda x: (-x[1], x[0]))[:10]
+    for parts in (1, 7, 31):
+        got = [tuple(r) for r in top_k_distinct_keys(df.repartition(parts), "id", "reputation", 10).collect()]
+        assert got == want
