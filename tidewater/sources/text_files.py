@@ -22,7 +22,9 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     (``monotonically_increasing_id`` counts rows within a partition, and a
     split's rows are contiguous in it), and each split adds the number of lines
     in the splits before it.  Only the per-split counts, one row per split, are
-    ranked in a window and broadcast; the lines themselves are never shuffled.
+    ranked in a window.  That table grows with the number of splits, so it is
+    not forced into a broadcast: adaptive execution broadcasts it when its
+    measured size is under the broadcast threshold and joins it by key otherwise.
     """
     rows = spark.read.text(path).select(
         "value",
@@ -37,7 +39,7 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     offsets = splits.select(
         "file", "start", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
     )
-    numbered = rows.join(F.broadcast(offsets), ["file", "start"])
+    numbered = rows.join(offsets, ["file", "start"])
     return numbered.select((F.col("offset") + F.col("row") - F.col("first")).alias("id"), "value")
 
 
