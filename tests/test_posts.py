@@ -126,3 +126,18 @@ def test_model_query_covers_every_post(spark, sf_small):
     n_posts = spark.read.parquet(os.path.join(sf_small, "posts.parquet")).count()
     assert got.count() == n_posts
     assert got.where(F.col("class").isNotNull()).select(F.min("class"), F.max("class")).first()[1] <= 4
+
+
+def test_dedup_counts_post_once_across_restarts(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    source = posts.PostSource(landing + "/*")
+    first = _post_rows([("good pandemic news", "en", "Kenya"), ("bad pandemic", "en", "Kenya")])
+    spark.createDataFrame(first, POST_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "b0"))
+    posts.run_country_counts(spark, source, _weights(), os.path.join(scratch, "w"), dedup=True)
+    # The first post delivered again, plus a new one, after a restart.
+    again = [first[0]] + _post_rows([("great pandemic", "en", "Kenya")], start=5)
+    spark.createDataFrame(again, POST_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "b1"))
+    got = posts.run_country_counts(spark, source, _weights(), os.path.join(scratch, "w"), dedup=True)
+    assert {(r.country, r["class"]): r["count"] for r in got.collect()} == {
+        ("Kenya", 3): 1, ("Kenya", 1): 1, ("Kenya", 4): 1}
