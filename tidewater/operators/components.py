@@ -9,9 +9,10 @@ thousands of rounds as plain minimum-label propagation would.
 Vertices are ordered by ``(xxhash64(id), id)`` rather than by id: the bound
 holds for a random order, and a chain numbered in sequence would otherwise be
 the worst case.  Edges are kept as ``x -> y`` with ``x > y`` in that order.
-Every few rounds the edges are written to the shared working folder to cut
-lineage.  The loop stops when the edges form a star forest (every vertex points at most once, and only at a vertex that
-points nowhere), which is exactly the fixed point.  Reaching ``max_rounds``
+After each round the edges are written to the shared working folder to cut
+lineage.  The loop stops when the edges form a star forest (every vertex
+points at most once, and only at a vertex that points nowhere), which is
+exactly the fixed point.  Reaching ``max_rounds``
 raises instead of returning partial labels.
 """
 
@@ -84,7 +85,9 @@ def connected_components(
             cached.unpersist()
         release = [stats]
         if settled:
-            stars = materialize(current, "components")
+            # A cached stage is written once more so the result does not
+            # depend on the cache; a stage read back from files is final.
+            stars = materialize(current, "components") if current.is_cached else current
             stats.unpersist()
             if current.is_cached:
                 current.unpersist()
