@@ -81,10 +81,12 @@ def strong_likes_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- degrees
 
 def in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming edges per destination id; ids without in-edges have no row."""
     return g.in_degrees(follows(spark, tables_dir))
 
 
 def out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outgoing edges per source id; ids without out-edges have no row."""
     return g.out_degrees(follows(spark, tables_dir))
 
 
