@@ -142,3 +142,29 @@ CASES = [
 def test_social_matches_sql(spark, request, name, sql, which):
     tables = request.getfixturevalue(which)
     assert_matches_sql(getattr(social, name)(spark, tables), sql, tables)
+
+
+def test_graph_edge_cases(spark):
+    # People and follows made up for the test.  Person 2 appears twice; the
+    # smaller (name, age) row wins, a null age sorting lowest.
+    people = spark.createDataFrame(
+        [(1, "Ann", 40), (2, "Zed", 41), (2, "Bea", None), (3, "Cal", 30), (4, "Dot", 50), (5, "Eve", 50)],
+        "person_id long, name string, age int",
+    )
+    edges = spark.createDataFrame(
+        [(1, 1, 3), (4, 1, 6), (5, 1, 6), (2, 1, 1), (2, 1, 1), (3, 99, 9)],
+        "src long, dst long, likes int",
+    )
+    vertices = g.collapse_vertices(people, "person_id", ["name", "age"])
+    got = {r.id: r for r in g.with_endpoints(vertices, edges).collect()}
+    assert (got[2].name, got[2].age) == ("Bea", None)
+    assert got[99].known is False and got[99].name is None and got[99].in_deg == 1
+    assert (got[1].in_deg, got[1].out_deg) == (5, 1)
+    entries = g.follower_entries(vertices, edges, TINY)
+    stats = {r.id: r.oldest for r in g.aggregate_messages(entries, "dst", [g.oldest_follower_aggregate()]).collect()}
+    # Followers of 1: itself (40), 4 and 5 (both 50), 2 twice (no age): the tie goes to id 4.
+    assert (stats[1].follower_id, stats[1].follower_age) == (4, 50)
+    at_least_30 = {r.id for r in vertices.where(F.col("age") >= 30).collect()}
+    over_30 = g.subgraph(g.Graph(vertices, edges), F.col("age") > 30, TINY)
+    assert 3 in at_least_30 and 3 not in {r.id for r in over_30.vertices.collect()}
+    assert {(r.src, r.dst) for r in over_30.edges.collect()} == {(1, 1), (4, 1), (5, 1)}
