@@ -154,3 +154,14 @@ def test_top_k_same_under_repartitioning(spark):
     for parts in (1, 7, 31):
         got = [tuple(r) for r in top_k_distinct_keys(df.repartition(parts), "id", "reputation", 10).collect()]
         assert got == want
+
+
+def test_top_k_distinct_keys_stored_candidates(spark):
+    rows = [(i % 50, i) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, reputation int")
+    best = {}
+    for i, r in rows:
+        best[i] = max(best.get(i, r), r)
+    want = sorted(best.items(), key=lambda x: (-x[1], x[0]))[:7]
+    got = [tuple(r) for r in top_k_distinct_keys(df, "id", "reputation", 7, first_rows=20_000).collect()]
+    assert got == want

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from tidewater.session import materialize
 
 
+# Candidate sets up to this many rows are fetched instead of stored.
+LOCAL_CANDIDATES = 10_000
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows under ``order`` (make the order total to get a stable answer)."""
     return df.orderBy(*order).limit(k)
@@ -47,9 +51,13 @@ def top_k_distinct_keys(
     """
     n = max(first_rows or 4 * k, k)
     while n <= max_rows:
-        # The n candidate rows are stored, so the final plan reads them back
-        # instead of scanning the input again.
-        candidates = materialize(top_k_by_score(df, key, score, n), "top_k")
+        # The n candidate rows are kept so the final plan does not scan the
+        # input again: a few thousand as a local table, more as a stored one.
+        best = top_k_by_score(df, key, score, n)
+        if n <= LOCAL_CANDIDATES:
+            candidates = df.sparkSession.createDataFrame(best.collect(), best.schema)
+        else:
+            candidates = materialize(best, "top_k")
         stats = candidates.agg(
             F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys")
         ).first()
