@@ -141,3 +141,16 @@ def test_dedup_counts_post_once_across_restarts(spark, scratch):
     got = posts.run_country_counts(spark, source, _weights(), os.path.join(scratch, "w"), dedup=True)
     assert {(r.country, r["class"]): r["count"] for r in got.collect()} == {
         ("Kenya", 3): 1, ("Kenya", 1): 1, ("Kenya", 4): 1}
+
+
+def test_json_post_stream_reads_declared_schema(spark, scratch):
+    from tidewater.streaming import runner
+    from tidewater.streaming.sources import json_post_stream
+
+    folder = os.path.join(scratch, "json")
+    spark.createDataFrame(_post_rows(GOLDEN[:3]), POST_SCHEMA).coalesce(1).write.json(folder)
+    rows = []
+    stream = json_post_stream(spark, folder).select("post_id", "lang", F.col("place.country").alias("country"))
+    runner.run_available(stream, lambda df, _: rows.extend(df.collect()), os.path.join(scratch, "ck"), "append")
+    assert sorted((r.post_id, r.lang, r.country) for r in rows) == [(0, "en", "Sweden"), (1, "en", "Sweden"),
+                                                                     (2, "en", "Kenya")]
