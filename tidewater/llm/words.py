@@ -69,15 +69,30 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def hashed_words(column: pa.Array) -> Iterator[HashedTexts]:
-    """One hash for each word of each text, in order."""
+class WordSpans(NamedTuple):
+    """Words of consecutive texts; text ``i`` owns the words ``starts[i]`` to ``starts[i + 1]``."""
+
+    first: int
+    begins: np.ndarray
+    ends: np.ndarray
+    starts: np.ndarray
+    sums: np.ndarray
+    down: np.ndarray
+
+    def hashes(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the byte ranges from ``begins`` to before ``ends``."""
+        return mix((self.sums[ends] - self.sums[begins]) * self.down[begins])
+
+
+def word_spans(column: pa.Array) -> Iterator[WordSpans]:
+    """Where the words of each text lie, with sums that give the hash of any range."""
     data, offsets = text_bytes(column)
     up = down = np.zeros(0, np.uint64)
     for first, last in text_groups(offsets):
         part = data[offsets[first] : offsets[last]]
         bounds = offsets[first : last + 1] - offsets[first]
-        if len(up) < len(part):
-            up, down = _powers(_BASE, len(part)), _powers(_INVERSE, len(part))
+        if len(up) < len(part) + 1:
+            up, down = _powers(_BASE, len(part) + 1), _powers(_INVERSE, len(part) + 1)
         word = ~_SPACE[part]
         begins, ends = word.copy(), word.copy()
         begins[1:] &= ~word[:-1]
@@ -85,11 +100,16 @@ def hashed_words(column: pa.Array) -> Iterator[HashedTexts]:
         full = bounds[:-1] < bounds[1:]
         begins[bounds[:-1][full]] = word[bounds[:-1][full]]
         ends[bounds[1:][full] - 1] = word[bounds[1:][full] - 1]
-        begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
-        sums = np.cumsum(_CODE[part] * up[: len(part)], dtype=np.uint64)
-        before = np.where(begins > 0, sums[begins - 1], np.uint64(0)) if len(begins) else np.zeros(0, np.uint64)
-        hashes = mix((sums[ends] - before) * down[begins]) if len(begins) else before
-        yield HashedTexts(first, hashes, np.searchsorted(begins, bounds))
+        begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_CODE[part] * up[: len(part)], out=sums[1:])
+        yield WordSpans(first, begins, ends, np.searchsorted(begins, bounds), sums, down)
+
+
+def hashed_words(column: pa.Array) -> Iterator[HashedTexts]:
+    """One hash for each word of each text, in order."""
+    for spans in word_spans(column):
+        yield HashedTexts(spans.first, spans.hashes(spans.begins, spans.ends), spans.starts)
 
 
 def shingle_sets(column: pa.Array) -> Iterator[HashedTexts]:
