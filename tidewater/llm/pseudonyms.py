@@ -127,12 +127,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     are; null texts stay null.
     """
     text = F.col("text").cast("string")
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    between = F.split(text, ANY, -1)
-    pairs = F.arrays_zip(between.alias("own"), F.transform(found, lambda m: pseudonym(m, key)).alias("new"))
+    # Texts without digits and mail addresses need no search: for them all of this is null.
+    searched = F.when(text.rlike("[0-9@]"), text)
+    found = F.regexp_extract_all(searched, F.lit(ANY), F.lit(0))
+    pairs = F.arrays_zip(F.split(searched, ANY, -1).alias("own"), F.transform(found, lambda m: pseudonym(m, key)).alias("new"))
     joined = F.array_join(F.transform(pairs, lambda p: F.concat(p["own"], F.coalesce(p["new"], F.lit("")))), "")
-    # Texts without digits and mail addresses need no search.
-    return docs.withColumn("text", F.when(text.rlike("[0-9@]"), joined).otherwise(text))
+    return docs.withColumn("text", F.coalesce(joined, text))
 
 
 def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
