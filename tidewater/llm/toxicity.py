@@ -29,6 +29,8 @@ from tidewater.llm.words import WordSpans, word_spans
 from tidewater.session import read_table
 
 GRADES = 3
+#: A text is toxic from this chance of a severity of 1 or more.
+TOXIC_CHANCE = 0.4
 _BEGINNINGS = range(4, 9)
 
 
@@ -82,7 +84,7 @@ def _matrix(column: pa.Array, features: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float = 0.05, decay: float = 1e-5):
+def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 800, rate: float = 0.05, decay: float = 1e-5):
     """Weights and thresholds of the cumulative-link model, by gradient descent with Adam's step sizes.
 
     Both sides, grade 0 and the others, count for half of the loss.  The first
@@ -155,7 +157,7 @@ def severity(model: ToxicityModel, text: Column) -> Column:
             totals[spans.first : spans.first + n] /= np.sqrt(np.maximum(np.diff(spans.starts), 1))
         chances = model.at_least(totals)
         return pa.StructArray.from_arrays(
-            [pa.array(chances.sum(axis=1)), pa.array(chances[:, 0] >= 0.5)], names=["expected", "toxic"]
+            [pa.array(chances.sum(axis=1)), pa.array(chances[:, 0] >= TOXIC_CHANCE)], names=["expected", "toxic"]
         )
 
     return score(text.cast("string"))
