@@ -106,6 +106,9 @@ class _Blocks(HTMLParser):
 def page_blocks(html: str) -> list[Block]:
     """Blocks of text in page order; white space in a block is one space."""
     parser = _Blocks()
+    last = html.rfind("<")
+    if last > html.rfind(">") and re.match(r"</?[A-Za-z!]", html[last:]):  # a tag that never ends
+        html = html[:last]
     parser.feed(html)
     parser.close()
     parser.end_block()
