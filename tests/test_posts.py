@@ -67,7 +67,8 @@ def test_join_path_equals_map_path(spark, odd_dir):
     raw = spark.read.parquet(os.path.join(odd_dir, "posts.parquet")).select("post_id", "text")
     lexicon = spark.read.parquet(os.path.join(odd_dir, "lexicon.parquet"))
     numbered = raw.withColumn("r", F.monotonically_increasing_id())
-    by_join = {(r.r, r["class"]) for r in posts.with_class_by_join(numbered, lexicon, "r").collect()}
+    keyed = numbered.select(F.col("r").alias("post_id"), "text")
+    by_join = {(r.post_id, r["class"]) for r in posts.sentence_classes(keyed, lexicon).collect()}
     weights = posts.lexicon_weights(spark, odd_dir)
     by_map = {(r.r, r["class"]) for r in posts.with_class(numbered, weights).collect()}
     assert by_join == by_map

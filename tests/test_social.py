@@ -4,14 +4,14 @@ from pyspark.sql import functions as F
 from tidewater.functions.formatting import shortest_decimal
 from tidewater.operators import graph as g
 from tidewater.operators.components import ComponentsDidNotConverge, connected_components
-from tidewater.operators.skew import SkewSettings, salted_join
+from tidewater.operators.skew import SkewSettings, row_salt, salted_join
 from tidewater.plans import social
 
 from .oracle import assert_matches_sql
 
-# Six people and eight follows, made up for the test; likes on each edge.
-PEOPLE = [(1, "Alice", 28), (2, "Bob", 27), (3, "Charlie", 65), (4, "David", 42), (5, "Ed", 55), (6, "Fran", 50)]
-EDGES = [(2, 1, 7), (2, 4, 2), (3, 2, 4), (3, 6, 3), (4, 1, 1), (5, 2, 2), (5, 3, 8), (5, 6, 3)]
+# A graph made up for the test.  Everybody follows somebody; Noor has no followers.
+PEOPLE = [(11, "Noor", 61), (12, "Ivo", 19), (13, "Mei", 44), (14, "Tariq", 33), (15, "Lena", 30), (16, "Oskar", 72), (17, "Pia", 38)]
+EDGES = [(11, 12, 3), (13, 12, 9), (16, 12, 1), (12, 13, 4), (14, 13, 6), (17, 14, 2), (14, 17, 5), (15, 16, 8), (11, 15, 7)]
 
 TINY = SkewSettings(hot_rows=2, max_hot_keys=3, rows_per_salt=1, max_salts=4)
 
@@ -25,8 +25,8 @@ def small_graph(spark):
 
 def test_degrees_and_followers(spark, small_graph):
     v = {r.id: r for r in g.with_endpoints(small_graph.vertices, small_graph.edges).collect()}
-    assert [v[i].in_deg for i in range(1, 7)] == [2, 2, 1, 1, 0, 2]
-    assert [v[i].out_deg for i in range(1, 7)] == [0, 2, 2, 1, 3, 0]
+    assert [v[i].in_deg for i in range(11, 18)] == [0, 3, 2, 1, 1, 1, 1]
+    assert [v[i].out_deg for i in range(11, 18)] == [2, 1, 1, 2, 1, 1, 1]
     entries = g.follower_entries(small_graph.vertices, small_graph.edges, TINY)
     stats = {
         r.id: r
@@ -35,14 +35,14 @@ def test_degrees_and_followers(spark, small_graph):
         ).collect()
     }
     names = {i: stats[i].oldest.follower_name for i in stats}
-    assert names == {1: "David", 2: "Charlie", 3: "Ed", 4: "Bob", 6: "Charlie"}
-    assert stats[1].mean_age == 34.5 and stats[2].mean_age == 60.0 and 5 not in stats
+    assert names == {12: "Oskar", 13: "Tariq", 14: "Pia", 15: "Noor", 16: "Lena", 17: "Tariq"}
+    assert stats[12].mean_age == 59.0 and stats[13].mean_age == 26.0
 
 
 def test_subgraph_components(spark, small_graph):
     sub = g.subgraph(small_graph, F.col("age") > 30, TINY)
     got = {r.id: r.component for r in connected_components(sub.vertices.select("id"), sub.edges, settings=TINY).collect()}
-    assert got == {3: 3, 4: 4, 5: 3, 6: 3}
+    assert got == {11: 11, 13: 13, 14: 13, 16: 16, 17: 13}
 
 
 def test_components_long_chain_and_isolated(spark):
@@ -92,6 +92,16 @@ def test_components_round_limit_raises(spark):
         connected_components(spark.range(1, 201), chain, max_rounds=1)
 
 
+def test_salts_do_not_depend_on_row_order(spark):
+    rows = [(1, i) for i in range(60)]
+
+    def salts(order):
+        df = spark.createDataFrame(order, "k long, x long")
+        return {r.x: r.salt for r in df.select("x", row_salt(df.columns, F.lit(4)).alias("salt")).collect()}
+
+    assert salts(rows) == salts(rows[::-1]) and set(salts(rows).values()) == {0, 1, 2, 3}
+
+
 def test_salted_join_equals_plain_join(spark):
     big = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 1), (3, 2), (None, 3)], "k long, x long")
     small = spark.createDataFrame([(1, "a"), (2, "b")], "k long, s string")

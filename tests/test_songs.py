@@ -12,17 +12,16 @@ from .oracle import assert_matches_sql
 
 TINY = SkewSettings(hot_rows=3, max_hot_keys=5, rows_per_salt=2, max_salts=4)
 
-# Eight songs made up for the test, whose tag sets give known similar pairs:
-# 0-1 is 6/7; 1-2, 3-4 and 5-6 are 5/7; 6-7 is 3/4; no other pair reaches 0.7.
-EIGHT = [
-    (0, "Blue Hour", [88, 90, 107, 115, 155, 173, 190]),
-    (1, "Late Train", [88, 90, 115, 155, 173, 190]),
-    (2, "Paper Moons", [72, 90, 115, 155, 173, 190]),
-    (3, "Salt Road", [22, 33, 38, 75, 107, 144]),
-    (4, "Glass Harbor", [22, 33, 38, 50, 75, 144]),
-    (5, "North Light", [0, 83, 101, 117, 138, 140]),
-    (6, "Copper Sky", [0, 1, 83, 101, 138, 140]),
-    (7, "Slow Tide", [0, 1, 83, 100, 101, 138, 140, 168]),
+# Songs made up for the test.  The first three share tags 2 to 9: pairs of 9/10, 9/11 and 8/11.
+# "Gravel" has 6 of the first song's 10 tags.  "Wool" is 4/5 and 3/4 like the two after it, which are 3/5 alike.
+CATALOGUE = [
+    (0, "Tin Lanterns", range(1, 11)),
+    (1, "Ferry Lights", range(1, 10)),
+    (2, "October Desk", range(2, 12)),
+    (3, "Gravel", range(5, 11)),
+    (4, "Wool", range(20, 24)),
+    (5, "Nine Kettles", range(20, 25)),
+    (6, "Harbour Clock", range(20, 23)),
 ]
 
 
@@ -44,13 +43,13 @@ def _brute(rows, t, include_same):
     return out
 
 
-def test_eight_songs(spark):
-    rows = [(i, title, "artist", tags) for i, title, tags in EIGHT]
+def test_small_catalogue(spark):
+    rows = [(i, title, "artist", list(tags)) for i, title, tags in CATALOGUE]
     got = {(r.src, r.dst): r.weight for r in similar_items(_items(spark, rows), 0.7, settings=TINY).collect()}
-    assert got == _brute(rows, 0.7, False)
-    assert len(got) == 10 and got[(0, 1)] == pytest.approx(6 / 7) and got[(7, 6)] == pytest.approx(3 / 4)
+    one_way = {(0, 1): 9 / 10, (0, 2): 9 / 11, (1, 2): 8 / 11, (4, 5): 4 / 5, (4, 6): 3 / 4}
+    assert got == pytest.approx(one_way | {(b, a): w for (a, b), w in one_way.items()})
     same = similar_items(_items(spark, rows), 0.7, include_same=True, settings=TINY).collect()
-    assert len(same) == 18
+    assert len(same) == 2 * len(one_way) + len(CATALOGUE)
 
 
 def test_threshold_in_doubles(spark):

@@ -32,10 +32,10 @@ def test_number_lines_several_files(spark, scratch):
 def test_delimited_catalog_and_dictionary(spark, scratch):
     songs = os.path.join(scratch, "songs.txt")
     with open(songs, "w") as f:
-        f.write('0\tBlue Hour\tThe "Quiet" Ones\n1\tLate Train (w\\/ Mira)\tKestrel\n')
+        f.write('0\tTin Lanterns\tThe "Quiet" Ones\n1\tHalf\\Full\tKestrel\n')
     rows = scan_delimited_catalog(spark, songs).collect()
     assert [(r.song_id, r.title, r.artist, r.tags) for r in rows] == [
-        (0, "Blue Hour", 'The "Quiet" Ones', []), (1, "Late Train (w\\/ Mira)", "Kestrel", [])]
+        (0, "Tin Lanterns", 'The "Quiet" Ones', []), (1, "Half\\Full", "Kestrel", [])]
     dictionary = os.path.join(scratch, "tags.txt")
     with open(dictionary, "w") as f:
         f.write("0, rock\n1, pop \n# comment\nx, bad\n0, metal\n2,folk\n")

@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional minus sign and ASCII digits, nothing else around them.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 # Optional sign, ASCII digits with an optional fraction (or a bare fraction),
 # optional exponent.  Examples: 7, +4, -2, 3.5, .5, 1e1, 2E-3.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # ASCII white space removed around keyed values before they are parsed.
 ASCII_WHITESPACE = " \t\n\r\f\u000b"

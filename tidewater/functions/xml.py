@@ -16,8 +16,13 @@ ROW_LINE_PATTERN = r"^\s*<row"
 # One attribute: an XML name, '=', and a double-quoted value without raw quotes.
 ATTRIBUTE_PATTERN = r'([A-Za-z_:][-A-Za-z0-9_.:]*+)="([^"]*+)"'
 
-# Numeric character references: hexadecimal (&#xA;) or decimal (&#10;).
-CHAR_REF_PATTERN = r"&#(x[0-9A-Fa-f]{1,6}|[0-9]{1,7});"
+# Numeric character references, hexadecimal (&#xA;) or decimal (&#10;), with any number of leading
+# zeros.  Only code points of characters match: 1 to 10FFFF without the surrogates D800 to DFFF.
+_HEX = r"x0*(?![Dd][89A-Fa-f][0-9A-Fa-f]{2};)(?:10[0-9A-Fa-f]{4}|[1-9A-Fa-f][0-9A-Fa-f]{0,4})"
+_SURROGATE = r"5529[6-9]|55[3-9][0-9]{2}|56[0-9]{3}|57[0-2][0-9]{2}|573[0-3][0-9]|5734[0-3]"
+_SEVEN_DIGITS = r"10[0-9]{5}|110[0-9]{4}|111[0-3][0-9]{3}|11140[0-9]{2}|111410[0-9]|111411[01]"
+_DECIMAL = rf"0*(?!(?:{_SURROGATE});)(?:{_SEVEN_DIGITS}|[1-9][0-9]{{0,5}})"
+CHAR_REF_PATTERN = rf"&#({_HEX}|{_DECIMAL});"
 
 # The five predefined XML entities and the characters they stand for.
 # "&amp;" comes last so that "&amp;lt;" decodes to "&lt;", not "<".
@@ -78,7 +83,7 @@ def _decode_named_entities(text: Column) -> Column:
 def _code_point_to_text(ref: Column) -> Column:
     """'x41' or '65' (a character reference body) to the character it names."""
     hex_digits = F.when(ref.startswith("x"), F.substr(ref, F.lit(2))).otherwise(F.conv(ref, 10, 16))
-    return F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+    return F.decode(F.unhex(F.lpad(F.ltrim(hex_digits, F.lit("0")), 8, "0")), "UTF-32")
 
 
 def decode_xml_text(text: Column) -> Column:

@@ -8,13 +8,15 @@ small enough to fetch and broadcast, and spreads each hot key's rows over
 several salt values.  When no key is hot the join is planned as a plain join.
 The other side's row for a hot key is repeated once per salt, so every row still
 meets exactly the rows it would meet without salting: the result is unchanged.
+A row's salt is a hash of its columns, so a task that runs again, on rows in
+another order, deals them out alike.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -64,6 +66,11 @@ def fetch_hot(hot: DataFrame, settings: SkewSettings = DEFAULT_SKEW) -> DataFram
     return hot.sparkSession.createDataFrame(rows, hot.schema)
 
 
+def row_salt(columns: list[str], salts: Column) -> Column:
+    """A row's salt from 0 to below ``salts``: the same whenever the row is computed again."""
+    return F.pmod(F.xxhash64(*columns), salts).cast("int")
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,
@@ -91,7 +98,7 @@ def salted_join(
         .withColumn(
             _SALT,
             F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(
-                F.floor(F.rand(7) * F.col(_SALTS)).cast("int")
+                row_salt(big.columns, F.col(_SALTS))
             ),
         )
         .drop(_SALTS)

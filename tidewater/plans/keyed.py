@@ -31,14 +31,14 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 @dataclass(frozen=True)
 class LogSource:
-    """Where a keyed record stream comes from: a folder (optionally one file name in it)."""
+    """Where a keyed record stream comes from: a folder, or one table in it."""
 
     folder: str
-    file_glob: str | None = None
+    table: str | None = None
     max_files_per_trigger: int | None = None
 
     def stream(self, spark: SparkSession, topics=(TOPIC,)) -> DataFrame:
-        return keyed_record_stream(spark, self.folder, topics, self.file_glob, self.max_files_per_trigger)
+        return keyed_record_stream(spark, self.folder, topics, self.table, self.max_files_per_trigger)
 
 
 def table_source(tables_dir: str) -> LogSource:

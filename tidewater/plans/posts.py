@@ -35,14 +35,14 @@ ENGLISH = "en"
 
 @dataclass(frozen=True)
 class PostSource:
-    """Where the post stream comes from: a folder (optionally one file name in it)."""
+    """Where the post stream comes from: a folder, or one table in it."""
 
     folder: str
-    file_glob: str | None = None
+    table: str | None = None
     max_files_per_trigger: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return post_stream(spark, self.folder, self.file_glob, self.max_files_per_trigger)
+        return post_stream(spark, self.folder, self.table, self.max_files_per_trigger)
 
 
 def table_source(tables_dir: str) -> PostSource:
@@ -74,20 +74,17 @@ def with_class(posts: DataFrame, weights: Column) -> DataFrame:
     return posts.withColumn("class", lexicon_class(tokens(first_sentence(F.col("text"))), weights))
 
 
-def with_class_by_join(posts: DataFrame, lexicon: DataFrame, row_id: str) -> DataFrame:
-    """The same class for a lexicon too large for a literal map (batch only).
-
-    First-sentence tokens are exploded with their row id, joined with the
-    lexicon on the term and summed back per row.
-    """
-    words = posts.select(row_id, F.explode(tokens(first_sentence(F.col("text")))).alias("term"))
-    sums = words.join(lexicon, "term", "left").groupBy(row_id).agg(
-        F.sum(F.coalesce(F.col("weight"), F.lit(0))).alias("total")
+def sentence_classes(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``post_id``, first ``sentence`` and its ``class`` for each row, by a join of its tokens with the lexicon."""
+    sentence = first_sentence(F.col("text"))
+    rows = posts.select(F.monotonically_increasing_id().alias("row"), "post_id", sentence.alias("sentence"))
+    words = rows.select("*", F.explode_outer(tokens(F.col("sentence"))).alias("term"))
+    scored = words.join(lexicon.select("term", "weight"), "term", "left").groupBy("row").agg(
+        F.first("post_id").alias("post_id"), F.first("sentence").alias("sentence"),
+        F.count("term").alias("n"), F.coalesce(F.sum("weight"), F.lit(0)).alias("total"),
     )
-    n_tokens = F.size(tokens(first_sentence(F.col("text"))))
-    klass = F.when(n_tokens > 0, F.least(F.greatest(F.lit(2) + F.coalesce(F.col("total"), F.lit(0)), F.lit(0)),
-                                         F.lit(4)).cast("int"))
-    return posts.join(sums, row_id, "left").withColumn("class", klass).drop("total")
+    clamped = F.least(F.greatest(F.lit(2) + F.col("total"), F.lit(0)), F.lit(4)).cast("int")
+    return scored.select("post_id", "sentence", F.when(F.col("n") > 0, clamped).alias("class"))
 
 
 # ---------------------------------------------------------------- batch jobs
@@ -110,12 +107,7 @@ def tracked_english_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_sentiment_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post with the lexicon class of its first sentence."""
     posts = _posts(spark, tables_dir).select("post_id", "text")
-    weights = lexicon_weights(spark, tables_dir)
-    if weights is not None:
-        return with_class(posts, weights).select("post_id", "class")
-    lexicon = read_table(spark, tables_dir, "lexicon").select("term", "weight")
-    numbered = posts.withColumn("__row", F.monotonically_increasing_id())
-    return with_class_by_join(numbered, lexicon, "__row").select("post_id", "class")
+    return sentence_classes(posts, read_table(spark, tables_dir, "lexicon")).select("post_id", "class")
 
 
 def train_sentiment_model(labelled: DataFrame, features: int = 1 << 18) -> PipelineModel:
@@ -151,12 +143,8 @@ def post_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     takes; any saved ``PipelineModel`` with a ``sentence`` input can replace it.
     """
     posts = _posts(spark, tables_dir).select("post_id", "text")
-    weights = lexicon_weights(spark, tables_dir)
-    labelled = (
-        with_class(posts.dropDuplicates(["post_id"]), weights)
-        .where(F.col("class").isNotNull())
-        .select(first_sentence(F.col("text")).alias("sentence"), F.col("class").cast("double").alias("label"))
-    )
+    scored = sentence_classes(posts.dropDuplicates(["post_id"]), read_table(spark, tables_dir, "lexicon"))
+    labelled = scored.where(F.col("class").isNotNull()).select("sentence", F.col("class").cast("double").alias("label"))
     model = train_sentiment_model(labelled)
     return classify_with_model(posts, model)
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tidewater.functions.formatting import shortest_decimal
 from tidewater.operators import graph as g
 from tidewater.operators.components import connected_components
-from tidewater.operators.skew import salted_join
 from tidewater.operators.topk import top_k
 from tidewater.session import materialize, read_table
 
@@ -180,8 +179,9 @@ def component_sizes_over_30(spark: SparkSession, tables_dir: str) -> DataFrame:
     sub = _over_30(spark, tables_dir)
     labels = materialize(connected_components(sub.vertices.select("id"), sub.edges), "component_labels")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_vertices"))
-    edge_labels = salted_join(sub.edges.select("src"), labels.withColumnRenamed("id", "src"), "src", "inner")
-    edge_counts = edge_labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_edges"))
+    # Counted per vertex first, so both sides of the join hold each id once.
+    per_vertex = sub.edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    edge_counts = per_vertex.join(labels, "id").groupBy("component").agg(F.sum("n").alias("n_edges"))
     return sizes.join(edge_counts, "component", "left").select(
         "component", "n_vertices", F.coalesce(F.col("n_edges"), F.lit(0)).cast("bigint").alias("n_edges")
     )

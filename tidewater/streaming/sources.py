@@ -47,14 +47,18 @@ def folder_stream(
     spark: SparkSession,
     folder: str,
     schema: StructType,
-    file_glob: str | None = None,
+    table: str | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Stream the files of ``folder`` (optionally only names matching ``file_glob``)."""
+    """Stream the files of ``folder``, or of the one table ``table`` in it.
+
+    A table may be a single file or a folder of files.  Its path is given as a
+    pattern that only it matches, as a plain path can't name a single file.
+    """
     reader = spark.readStream.format(fmt).schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if table:
+        folder = f"{folder.rstrip('/')}/{table[:-1]}[{table[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
@@ -64,11 +68,11 @@ def keyed_record_stream(
     spark: SparkSession,
     folder: str,
     topics: Sequence[str] | None = ("avg",),
-    file_glob: str | None = None,
+    table: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keyed records subscribed to ``topics`` (all topics when None), keys and values as text."""
-    stream = folder_stream(spark, folder, KEYED_RECORD_SCHEMA, file_glob, max_files_per_trigger)
+    stream = folder_stream(spark, folder, KEYED_RECORD_SCHEMA, table, max_files_per_trigger)
     if topics is not None:
         stream = stream.where(F.col("topic").isin(list(topics)))
     return stream
@@ -110,11 +114,11 @@ def kafka_keyed_stream(
 def post_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str | None = None,
+    table: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Posts with a declared schema: text, language and a nullable place struct."""
-    return folder_stream(spark, folder, POST_SCHEMA, file_glob, max_files_per_trigger)
+    return folder_stream(spark, folder, POST_SCHEMA, table, max_files_per_trigger)
 
 
 def json_post_stream(spark: SparkSession, folder: str) -> DataFrame:
