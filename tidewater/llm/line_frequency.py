@@ -12,11 +12,10 @@ Everything here is made of DataFrame functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.columns import with_value
 from tidewater.session import materialize, read_table
 
 _SPACES = " \t\n\x0b\f\r"
@@ -24,11 +23,6 @@ _SYMBOLS = "#*$%&|<>"
 WINDOW = 3
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _blank(text: Column) -> Column:
     return F.translate(text, _SPACES[1:], " " * (len(_SPACES) - 1))
 
@@ -52,18 +46,18 @@ def repeated_words(words: Column) -> Column:
             lambda p, k: F.coalesce(p["w"] == F.get(placed, k - 1)["w"], F.lit(False))
             | F.coalesce(p["w"] == F.get(placed, k + 1)["w"], F.lit(False)),
         )
-        return _with(F.sort_array(F.transform(again, lambda p: p["k"])), covered)
+        return with_value(F.sort_array(F.transform(again, lambda p: p["k"])), covered)
 
     def from_windows(windows: Column) -> Column:
         placed = F.sort_array(F.transform(windows, lambda w, k: F.struct(w.alias("w"), k.alias("k"))))
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(_with(placed, in_order))
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(with_value(placed, in_order))
 
     def from_words(own: Column) -> Column:
         first = F.slice(own, F.lit(1), F.greatest(F.size(own) - (WINDOW - 1), F.lit(0)))
         rest = [lambda k, n=n: F.get(own, k + n) for n in range(1, WINDOW)]
-        return _with(F.transform(first, lambda w, k: F.xxhash64(w, *[r(k) for r in rest])), from_windows)
+        return with_value(F.transform(first, lambda w, k: F.xxhash64(w, *[r(k) for r in rest])), from_windows)
 
-    return _with(words, from_words)
+    return with_value(words, from_words)
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -78,10 +72,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"),
         F.xxhash64(text).alias("text_hash"),
-        _with(words, lambda w: F.struct(F.size(w).cast("bigint").alias("n"), repeated_words(w).cast("bigint").alias("again"))).alias("w"),
+        with_value(words, lambda w: F.struct(F.size(w).cast("bigint").alias("n"), repeated_words(w).cast("bigint").alias("again"))).alias("w"),
         F.length(F.translate(text, _SPACES, "")).cast("bigint").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
-        _with(lines, lambda s: F.size(s) - F.size(F.array_distinct(s))).cast("bigint").alias("n_dup_lines"),
+        with_value(lines, lambda s: F.size(s) - F.size(F.array_distinct(s))).cast("bigint").alias("n_dup_lines"),
         F.transform(lines, lambda s: F.struct(line_hash(s).alias("line"), F.length(s).alias("chars"))).alias("lines"),
     ).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "host", "text_hash", F.col("w.n").alias("n_words"),

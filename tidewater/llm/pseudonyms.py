@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.columns import with_value
 from tidewater.session import read_table
 
 KINDS = {
@@ -42,43 +43,54 @@ _DAY_BASE, _FIRST_DAY = 269, "1900-01-01"
 
 def permuted(values: Column, bases: Column, key: str, kind: str) -> Column:
     """Permute an array of digits, each below its base, among all arrays with these bases."""
-    half = F.floor(F.size(values) / 2)
 
-    def one_round(state: Column, k: Column) -> Column:
-        first = k % 2 == 0
-        other = F.when(first, F.slice(state, half + 1, F.size(state))).otherwise(F.slice(state, F.lit(1), half))
-        secret = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), k.cast("string"), F.concat_ws(",", bases), F.concat_ws(",", other)), 256)
-        return F.transform(
-            state,
-            lambda v, j: F.when((j < half) == first, F.pmod(v + F.pmod(F.xxhash64(secret, j), F.element_at(bases, j + 1)), F.element_at(bases, j + 1))).otherwise(v),
-        )
+    def run(own: Column) -> Column:
+        half = F.floor(F.size(own["b"]) / 2)
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(_ROUNDS - 1)), values, one_round)
+        def one_round(state: Column, k: Column) -> Column:
+            first = k % 2 == 0
+            other = F.when(first, F.slice(state, half + 1, F.size(state))).otherwise(F.slice(state, F.lit(1), half))
+            told = F.concat_ws("|", F.lit(key), F.lit(kind), k.cast("string"), F.concat_ws(",", own["b"]), F.concat_ws(",", other))
+
+            def shift(secret: Column) -> Column:
+                return F.zip_with(
+                    F.transform(state, lambda v, j: F.struct(v.alias("v"), j.alias("j"))),
+                    own["b"],
+                    lambda s, b: F.when((s["j"] < half) == first, F.pmod(s["v"] + F.pmod(F.xxhash64(secret, s["j"]), b), b)).otherwise(s["v"]),
+                )
+
+            return with_value(F.sha2(told, 256), shift)
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(_ROUNDS - 1)), own["v"], one_round)
+
+    return with_value(F.struct(values.alias("v"), bases.alias("b")), run)
 
 
 def _permuted_text(found: Column, key: str, kind: str, fixed: Column) -> Column:
     """Permute the digits and letters of a match after its first ``fixed`` characters."""
-    chars = F.split(found, "")
-    code = F.transform(chars, lambda c: F.ascii(c))
 
-    def among(c: Column, low: str, high: str) -> Column:
-        return (c >= ord(low)) & (c <= ord(high))
+    def as_digit(c: Column, j: Column) -> Column:
+        digit, lower, upper = c.between("0", "9"), c.between("a", "z"), c.between("A", "Z")
+        base = F.when(j < fixed, 1).when(digit, 10).when(lower | upper, 26).otherwise(1).cast("bigint")
+        start = F.when(digit, 48).when(lower, 97).otherwise(65).cast("bigint")
+        return F.struct(c.alias("c"), base.alias("b"), start.alias("s"), F.when(base > 1, F.ascii(c) - start).otherwise(0).cast("bigint").alias("v"))
 
-    base = F.transform(code, lambda c, j: F.when(j < fixed, 1).when(among(c, "0", "9"), 10).when(among(c, "a", "z") | among(c, "A", "Z"), 26).otherwise(1).cast("bigint"))
-    start = F.transform(code, lambda c: F.when(among(c, "0", "9"), 48).when(among(c, "a", "z"), 97).otherwise(65).cast("bigint"))
-    value = F.transform(base, lambda b, j: F.when(b > 1, F.element_at(code, j + 1) - F.element_at(start, j + 1)).otherwise(0).cast("bigint"))
-    parts = F.arrays_zip(
-        permuted(value, base, key, kind).alias("v"), base.alias("b"), start.alias("s"), chars.alias("c")
-    )
-    return F.array_join(F.transform(parts, lambda p: F.when(p["b"] > 1, F.char(p["s"] + p["v"])).otherwise(p["c"])), "")
+    def render(parts: Column) -> Column:
+        new = permuted(parts["v"], parts["b"], key, kind)
+        return F.array_join(F.zip_with(parts, new, lambda p, v: F.when(p["b"] > 1, F.char(p["s"] + v)).otherwise(p["c"])), "")
+
+    return with_value(F.transform(F.split(found, ""), as_digit), render)
 
 
 def _card(found: Column, key: str) -> Column:
     """Permute all digits between the first and the last, and make the last one right again."""
-    changed = _permuted_text(F.substring(found, F.lit(1), F.length(found) - 1), key, "card", F.lit(1))
-    digits = F.regexp_replace(changed, "[^0-9]", "")
-    last = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: d.cast("string")), lambda d: F.call_function("luhn_check", F.concat(digits, d)))
-    return F.concat(changed, last[0])
+
+    def checked(changed: Column) -> Column:
+        digits = F.regexp_replace(changed, "[^0-9]", "")
+        tries = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: d.cast("string"))
+        return F.concat(changed, F.filter(tries, lambda d: F.call_function("luhn_check", F.concat(digits, d)))[0])
+
+    return with_value(_permuted_text(F.substring(found, F.lit(1), F.length(found) - 1), key, "card", F.lit(1)), checked)
 
 
 def _ip(found: Column, key: str) -> Column:
