@@ -4,17 +4,17 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import first_sentence, lexicon_class, sentiment_label, tokens
+from tidewater.functions.text import first_sentence, sentiment_label, tokens
 from tidewater.plans import posts
-from tidewater.streaming.sources import POST_SCHEMA
+from tidewater.streaming.sources import POST_SCHEMA, post_stream
 
 from .oracle import assert_matches_sql
 
 WEIGHTS = {"good": 1, "great": 2, "bad": -1, "awful": -2}
 
 
-def _weights():
-    return F.create_map(*[x for k, v in WEIGHTS.items() for x in (F.lit(k), F.lit(v))])
+def _lexicon(spark):
+    return spark.createDataFrame(list(WEIGHTS.items()), "term string, weight int")
 
 
 def _post_rows(rows, start=0):
@@ -49,42 +49,30 @@ def test_tokens_and_first_sentence(spark):
 
 def test_golden_classes(spark):
     df = spark.createDataFrame(_post_rows(GOLDEN), POST_SCHEMA)
-    scored = posts.with_class(posts.tracked_english_with_place(df), _weights())
-    got = {r.text: r["class"] for r in scored.collect()}
-    assert got == {"Great pandemic news. Awful weather.": 4, "bad awful PANDEMIC": 0, "pandemic update": 2}
+    scored = posts.sentence_classes(posts.tracked_english_with_place(df), _lexicon(spark))
+    got = {r.sentence: r["class"] for r in scored.collect()}
+    assert got == {"Great pandemic news": 4, "bad awful PANDEMIC": 0, "pandemic update": 2}
     labels = spark.range(6).select(sentiment_label(F.when(F.col("id") < 5, F.col("id").cast("int"))).alias("l"))
     assert [r.l for r in labels.collect()] == [
         "Very Negative", "Negative", "Neutral", "Positive", "Very Positive", "None"]
 
 
 def test_class_null_without_tokens(spark):
-    df = spark.createDataFrame([("...",), ("",), (None,), ("!good",)], "t string")
-    got = [r.c for r in df.select(lexicon_class(tokens(first_sentence(F.col("t"))), _weights()).alias("c")).collect()]
-    assert got == [None, None, None, None]
-
-
-def test_join_path_equals_map_path(spark, odd_dir):
-    raw = spark.read.parquet(os.path.join(odd_dir, "posts.parquet")).select("post_id", "text")
-    lexicon = spark.read.parquet(os.path.join(odd_dir, "lexicon.parquet"))
-    numbered = raw.withColumn("r", F.monotonically_increasing_id())
-    keyed = numbered.select(F.col("r").alias("post_id"), "text")
-    by_join = {(r.post_id, r["class"]) for r in posts.sentence_classes(keyed, lexicon).collect()}
-    weights = posts.lexicon_weights(spark, odd_dir)
-    by_map = {(r.r, r["class"]) for r in posts.with_class(numbered, weights).collect()}
-    assert by_join == by_map
+    df = spark.createDataFrame([(1, "..."), (2, ""), (3, None), (4, "!good"), (5, "good"), (5, "good")], "post_id long, text string")
+    got = posts.each_copy(posts.sentence_classes(df, _lexicon(spark))).collect()
+    assert sorted((r.post_id, r["class"]) for r in got) == [(1, None), (2, None), (3, None), (4, None), (5, 3), (5, 3)]
 
 
 def test_stream_counts_across_restarts(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    source = posts.PostSource(landing + "/*")
     batches = [GOLDEN[:3], GOLDEN[3:], [("great pandemic", "en", "Kenya"), GOLDEN[2]]]
     start = 0
     for i, rows in enumerate(batches):
         spark.createDataFrame(_post_rows(rows, start), POST_SCHEMA).coalesce(1).write.parquet(
             os.path.join(landing, f"b{i}"))
         start += len(rows)
-        table = posts.run_country_sentiment_job(spark, source, _weights(), os.path.join(scratch, "job"))
+        table = posts.run_country_sentiment_job(spark, post_stream(spark, landing + "/*"), _lexicon(spark), os.path.join(scratch, "job"))
     got = {r.country: (r.sentiment, r["count"]) for r in table.collect()}
     assert got == {"Sweden4": ("Very Positive", 1), "Sweden0": ("Very Negative", 1),
                    "Kenya2": ("Neutral", 2), "Kenya4": ("Very Positive", 1)}
@@ -92,9 +80,9 @@ def test_stream_counts_across_restarts(spark, scratch):
 
 def test_model_beats_majority_on_held_out(spark, sf_mid):
     raw = spark.read.parquet(os.path.join(sf_mid, "posts.parquet")).dropDuplicates(["post_id"])
-    weights = posts.lexicon_weights(spark, sf_mid)
-    labelled = posts.with_class(raw, weights).where(F.col("class").isNotNull()).select(
-        "post_id", first_sentence(F.col("text")).alias("sentence"), F.col("class").cast("double").alias("label"))
+    lexicon = spark.read.parquet(os.path.join(sf_mid, "lexicon.parquet"))
+    labelled = posts.sentence_classes(raw, lexicon).where(F.col("class").isNotNull()).select(
+        "post_id", "sentence", F.col("class").cast("double").alias("label")).cache()
     train, test = labelled.randomSplit([0.8, 0.2], seed=3)
     model = posts.train_sentiment_model(train)
     scored = model.transform(test)
@@ -132,14 +120,13 @@ def test_model_query_covers_every_post(spark, sf_small):
 def test_dedup_counts_post_once_across_restarts(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    source = posts.PostSource(landing + "/*")
     first = _post_rows([("good pandemic news", "en", "Kenya"), ("bad pandemic", "en", "Kenya")])
     spark.createDataFrame(first, POST_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "b0"))
-    posts.run_country_counts(spark, source, _weights(), os.path.join(scratch, "w"), dedup=True)
+    posts.run_country_counts(spark, post_stream(spark, landing + "/*"), _lexicon(spark), os.path.join(scratch, "w"), dedup=True)
     # The first post delivered again, plus a new one, after a restart.
     again = [first[0]] + _post_rows([("great pandemic", "en", "Kenya")], start=5)
     spark.createDataFrame(again, POST_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "b1"))
-    got = posts.run_country_counts(spark, source, _weights(), os.path.join(scratch, "w"), dedup=True)
+    got = posts.run_country_counts(spark, post_stream(spark, landing + "/*"), _lexicon(spark), os.path.join(scratch, "w"), dedup=True)
     assert {(r.country, r["class"]): r["count"] for r in got.collect()} == {
         ("Kenya", 3): 1, ("Kenya", 1): 1, ("Kenya", 4): 1}
 
@@ -152,6 +139,6 @@ def test_json_post_stream_reads_declared_schema(spark, scratch):
     spark.createDataFrame(_post_rows(GOLDEN[:3]), POST_SCHEMA).coalesce(1).write.json(folder)
     rows = []
     stream = json_post_stream(spark, folder).select("post_id", "lang", F.col("place.country").alias("country"))
-    runner.run_available(stream, lambda df, _: rows.extend(df.collect()), os.path.join(scratch, "ck"), "append")
+    runner.run(stream, lambda df, _: rows.extend(df.collect()), os.path.join(scratch, "ck"), "append")
     assert sorted((r.post_id, r.lang, r.country) for r in rows) == [(0, "en", "Sweden"), (1, "en", "Sweden"),
                                                                      (2, "en", "Kenya")]

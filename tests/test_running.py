@@ -1,12 +1,9 @@
 import os
 import random
 
-from pyspark.sql.types import LongType, StringType
-
 from tidewater.streaming import runner
-from tidewater.streaming.running import RunningTotals
+from tidewater.streaming.running import running_values
 from tidewater.streaming.sources import folder_stream
-from tidewater.streaming.state import running_per_record
 
 SCHEMA = "key string, seq long, v double"
 
@@ -23,52 +20,17 @@ def _write(spark, folder, name, rows):
     spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(folder, name))
 
 
-def test_hot_key_spans_partitions(spark, scratch):
+def test_hot_key_spans_partitions(spark):
     rng = random.Random(11)
-    # Key "a" holds most records; some seq values are delivered twice.
-    rows = [("a" if rng.random() < 0.8 else rng.choice("bc"), s, float(rng.randrange(10))) for s in range(600)]
-    first = rows[:300] + [r for r in rows[:40] if r[0] == "a"]
-    second = rows[300:] + [r for r in rows[300:340] if r[0] == "a"]
-    rows = first + second
-    landing = os.path.join(scratch, "in")
-    _write(spark, landing, "p0", first)
-    _write(spark, landing, "p1", second)
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "6")
-    try:
-        sink = RunningTotals(os.path.join(scratch, "w"), [("key", StringType())], ("seq", LongType()), "avg", value="v")
-        sink.create_if_absent(spark)
-        stream = folder_stream(spark, landing + "/*", spark.createDataFrame([], SCHEMA).schema, max_files_per_trigger=1)
-        runner.run_available(stream, sink.write_batch, os.path.join(scratch, "ck"), "append")
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
-    got = sorted((r.key, r.seq, round(r.avg, 9)) for r in sink.rows(spark).collect())
-    # Copies sit in the same file as their original and seq grows across files,
-    # so arrival order agrees with seq order and the all-rows definition holds.
-    want = sorted((k, s, a) for k, s, a in _brute(rows) for _ in range(sum(1 for x in rows if x[:2] == (k, s))))
-    assert got == want
-
-
-def test_replayed_batch_is_harmless(spark, scratch):
-    sink = RunningTotals(os.path.join(scratch, "w"), [("key", StringType())], ("seq", LongType()), "n", mean=False)
-    sink.create_if_absent(spark)
-    b0 = spark.createDataFrame([("a", 1, 1.0), ("a", 2, 1.0)], SCHEMA)
-    b1 = spark.createDataFrame([("a", 3, 1.0)], SCHEMA)
-    sink.write_batch(b0, 0)
-    sink.write_batch(b1, 1)
-    sink.write_batch(b1, 1)
-    assert sorted((r.seq, r.n) for r in sink.rows(spark).collect()) == [(1, 1), (2, 2), (3, 3)]
-
-
-def test_state_function_per_record(spark, scratch):
-    landing = os.path.join(scratch, "in")
-    _write(spark, landing, "p0", [("a", 0, 2.0), ("b", 1, 10.0), ("a", 2, 4.0)])
-    _write(spark, landing, "p1", [("a", 3, 9.0)])
-    stream = folder_stream(spark, landing + "/*", spark.createDataFrame([], SCHEMA).schema, max_files_per_trigger=1)
-    out = running_per_record(stream, ["key"], "seq", "avg", value="v", mean=True)
-    rows = []
-    runner.run_available(out, lambda df, _: rows.extend(df.collect()), os.path.join(scratch, "ck"), "append")
-    assert sorted((r.key, r.seq, r.avg) for r in rows) == [("a", 0, 2.0), ("a", 2, 3.0), ("a", 3, 5.0), ("b", 1, 10.0)]
+    # Key "a" holds most records, some keys are null, and some seq values are delivered twice.
+    rows = [("a" if rng.random() < 0.8 else rng.choice(["b", "c", None]), s, float(rng.randrange(10))) for s in range(600)]
+    rows += rows[:40] + rows[300:340]
+    rng.shuffle(rows)
+    log = spark.createDataFrame(rows, SCHEMA)
+    got = [(r.key, r.seq, round(r.avg, 9)) for r in running_values(log, ["key"], "seq", "avg", "v").collect()]
+    assert len(got) == len(rows) and set(got) == _brute(rows)
+    counts = {(r.key, r.seq): r.n for r in running_values(log, ["key"], "seq", "n").collect()}
+    assert counts == {(k, s): sum(1 for x in rows if x[0] == k and x[1] <= s) for k, s, _ in rows}
 
 
 def test_interval_trigger_keeps_running_until_stopped(spark, scratch):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions.sets import passes_threshold, token_set
-from tidewater.operators.similarity import prefix_length, similar_items
+from tidewater.operators.similarity import least_common, similar_items
 from tidewater.operators.skew import SkewSettings
 from tidewater.plans import songs
 
@@ -58,9 +58,24 @@ def test_threshold_in_doubles(spark):
         True, False, False]
 
 
-def test_prefix_length(spark):
-    got = spark.range(1, 12).select(prefix_length(F.col("id"), 0.7).alias("p")).collect()
-    assert [r.p for r in got] == [n - int(n * 0.7) for n in range(1, 12)]
+def test_least_common_elements(spark):
+    df = spark.createDataFrame([(n, m) for n in range(1, 40) for m in range(1, 40)], "n int, m int")
+    for r in df.select("n", "m", least_common(F.col("n"), F.col("m"), 0.7).alias("c")).collect():
+        passing = [c for c in range(1, min(r.n, r.m) + 1) if c > (r.n + r.m - c) * 0.7]
+        assert r.c <= passing[0] if passing else r.c > min(r.n, r.m) - 1
+
+
+def test_sets_of_all_sizes_against_brute_force(spark):
+    # Large sets share one or two elements in the join, small ones three.
+    rng, rows = random.Random(5), []
+    for i in range(90):
+        tags = set(range(200, 200 + (1, 2, 3, 8, 20, 45)[i % 6]))
+        for _ in range(rng.randrange(4)):
+            tags.discard(rng.randrange(200, 245))
+            tags.add(rng.randrange(250))
+        rows.append((i, f"t{i}", "a", sorted(tags)))
+    got = {(r.src, r.dst) for r in similar_items(_items(spark, rows), 0.7, settings=TINY).collect()}
+    assert got == set(_brute(rows, 0.7, False))
 
 
 def test_token_set(spark):
@@ -143,16 +158,3 @@ def test_approx_edges_are_exact_and_recall(spark, sf_mid):
     approx = {(r.src, r.dst): r.weight for r in songs.similar_song_edges_approx(spark, sf_mid).collect()}
     assert all(k in exact and exact[k] == approx[k] for k in approx)
     assert len(approx) >= 0.9 * len(exact)
-
-
-def test_join_fallbacks_match_map_lookups(spark, odd_dir, monkeypatch):
-    import tidewater.operators.lookup as lookup
-
-    with_maps = {(r.src, r.dst): r.weight for r in songs.similar_song_edges(spark, odd_dir).collect()}
-    names_map = {r.song_id: r.tags for r in songs.songs_with_tag_names(spark, odd_dir).collect()}
-    unknown_map = {tuple(r) for r in songs.unknown_tag_references(spark, odd_dir).collect()}
-    monkeypatch.setattr(lookup, "MAX_LOOKUP_ENTRIES", 3)
-    with_joins = {(r.src, r.dst): r.weight for r in songs.similar_song_edges(spark, odd_dir).collect()}
-    names_join = {r.song_id: r.tags for r in songs.songs_with_tag_names(spark, odd_dir).collect()}
-    unknown_join = {tuple(r) for r in songs.unknown_tag_references(spark, odd_dir).collect()}
-    assert with_joins == with_maps and names_join == names_map and unknown_join == unknown_map

@@ -66,7 +66,7 @@ def test_top_k_distinct_keys_with_hot_key(spark):
     # One id fills most of the best rows, so the candidate window must grow.
     rows = [(1, 1000)] * 300 + [(i, 1000 - i) for i in range(2, 40)]
     df = spark.createDataFrame(rows, "id long, reputation int")
-    got = [tuple(r) for r in top_k_distinct_keys(df, "id", "reputation", 5, first_rows=8).collect()]
+    got = [tuple(r) for r in top_k_distinct_keys(df, "id", "reputation", 5).collect()]
     want = sorted({i: r for i, r in rows}.items(), key=lambda x: (-x[1], x[0]))[:5]
     assert got == want
 
@@ -163,5 +163,5 @@ def test_top_k_distinct_keys_stored_candidates(spark):
     for i, r in rows:
         best[i] = max(best.get(i, r), r)
     want = sorted(best.items(), key=lambda x: (-x[1], x[0]))[:7]
-    got = [tuple(r) for r in top_k_distinct_keys(df, "id", "reputation", 7, first_rows=20_000).collect()]
+    got = [tuple(r) for r in top_k_distinct_keys(df, "id", "reputation", 7).collect()]
     assert got == want

@@ -49,21 +49,6 @@ def matched_terms(token_array: Column, terms: Iterable[str]) -> Column:
     return F.array_sort(F.array_intersect(term_array(terms), token_array))
 
 
-def lexicon_class(token_array: Column, weights: Column) -> Column:
-    """Sentiment class 0-4: 2 plus the summed weights of the tokens, clamped.
-
-    ``weights`` is a map column from term to integer weight; each occurrence of
-    a term counts.  An empty token list gives null.
-    """
-    total = F.aggregate(
-        token_array,
-        F.lit(0).cast("bigint"),
-        lambda acc, t: acc + F.coalesce(F.try_element_at(weights, t), F.lit(0)).cast("bigint"),
-    )
-    score = F.least(F.greatest(F.lit(2) + total, F.lit(0)), F.lit(4)).cast("int")
-    return F.when(F.size(token_array) > 0, score)
-
-
 def sentiment_label(klass: Column) -> Column:
     """Name of a class 0-4; ``None`` (the text) for a missing class."""
     labels = F.array(*[F.lit(x) for x in SENTIMENT_LABELS])

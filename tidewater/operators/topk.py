@@ -12,12 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import materialize
-
-
-# Candidate sets up to this many rows are fetched instead of stored.
-LOCAL_CANDIDATES = 10_000
-
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows under ``order`` (make the order total to get a stable answer)."""
@@ -29,41 +23,18 @@ def top_k_by_score(df: DataFrame, key: str, score: str, k: int) -> DataFrame:
     return top_k(df, k, [F.col(score).desc(), F.col(key).asc()])
 
 
-def top_k_distinct_keys(
-    df: DataFrame,
-    key: str,
-    score: str,
-    k: int,
-    *,
-    first_rows: int | None = None,
-    max_rows: int = 1 << 20,
-) -> DataFrame:
+def top_k_distinct_keys(df: DataFrame, key: str, score: str, k: int) -> DataFrame:
     """The ``k`` keys with the highest score, each once with its highest-scoring row.
 
-    Rows rank by score descending, then key ascending.  Sorting all rows that
-    way, the first row of each key is its best one and fixes the key's rank.  So
-    if the best ``n`` rows already hold ``k`` distinct keys, or are all the rows
-    there are, the answer lies inside them and is found by a bounded
-    ``TakeOrderedAndProject`` with no shuffle of the input.  ``n`` starts at
-    ``first_rows`` and grows eightfold while a key repeated many times fills the
-    best rows; past ``max_rows`` the exact fallback reduces to one row per key
-    with an aggregation (map-side combined, then shuffled by key) before ranking.
+    Rows rank by score descending, then key ascending, and the first row of a key
+    fixes its rank.  So if the best ``4 * k`` rows hold ``k`` keys, or are all there
+    are, the answer lies in them, and the input isn't shuffled.  If repeated keys
+    fill them, one row per key is found by an aggregation first.
     """
-    n = max(first_rows or 4 * k, k)
-    while n <= max_rows:
-        # The n candidate rows are kept so the final plan does not scan the
-        # input again: a few thousand as a local table, more as a stored one.
-        best = top_k_by_score(df, key, score, n)
-        if n <= LOCAL_CANDIDATES:
-            candidates = df.sparkSession.createDataFrame(best.collect(), best.schema)
-        else:
-            candidates = materialize(best, "top_k")
-        stats = candidates.agg(
-            F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys")
-        ).first()
-        if stats["keys"] >= k or stats["rows"] < n:
-            return _best_row_per_key(candidates, key, score, k)
-        n *= 8
+    n = 4 * k
+    best = top_k_by_score(df, key, score, n).collect()
+    if len({row[key] for row in best}) >= k or len(best) < n:
+        df = df.sparkSession.createDataFrame(best, df.schema)
     return _best_row_per_key(df, key, score, k)
 
 

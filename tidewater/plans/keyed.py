@@ -8,8 +8,6 @@ exactly (case and spaces matter).  A record is identified by
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -22,27 +20,16 @@ from tidewater.sinks.keyed_records import publish_records, read_records
 from tidewater.sinks.tables import write_and_read, write_quarantine
 from tidewater.streaming import runner
 from tidewater.streaming.sources import keyed_record_stream
-from tidewater.streaming.running import RunningTotals
+from tidewater.streaming.running import running_values
 from tidewater.streaming.upsert import AppendTable, KeyedUpsertTable
 
 TOPIC = "avg"
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-@dataclass(frozen=True)
-class LogSource:
-    """Where a keyed record stream comes from: a folder, or one table in it."""
-
-    folder: str
-    table: str | None = None
-    max_files_per_trigger: int | None = None
-
-    def stream(self, spark: SparkSession, topics=(TOPIC,)) -> DataFrame:
-        return keyed_record_stream(spark, self.folder, topics, self.table, self.max_files_per_trigger)
-
-
-def table_source(tables_dir: str) -> LogSource:
-    return LogSource(tables_dir, "kv_records.parquet")
+def record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table ``kv_records`` as a stream of its ``avg`` topic."""
+    return keyed_record_stream(spark, tables_dir, (TOPIC,), "kv_records.parquet")
 
 
 def with_number(records: DataFrame) -> DataFrame:
@@ -111,6 +98,10 @@ def publish_keyed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- streaming jobs
+#
+# Each ``run_`` function takes any stream with the columns of ``kv_records``, be it a folder
+# or Kafka topics, and a folder ``work`` for its table and checkpoint.  It returns when all that
+# is available is processed; with an ``interval`` it goes on until the query is stopped.
 
 SOURCE_SCHEMA = StructType([
     StructField("seq", LongType()), StructField("partition", IntegerType()),
@@ -123,40 +114,44 @@ AVERAGE_SCHEMA = StructType([
 
 RESULT_TABLE_SCHEMA = StructType([StructField("word", StringType()), StructField("count", FloatType())])
 
+NUMBER_SCHEMA = StructType([
+    StructField("seq", LongType()), StructField("key", StringType()), StructField("number", DoubleType()),
+])
+
 LATEST_SCHEMA = StructType([
     StructField("key", StringType()), StructField("value", StringType()), StructField("seq", LongType()),
 ])
 
 
-def run_source_capture(spark: SparkSession, source: LogSource, work: str) -> DataFrame:
+def run_source_capture(spark: SparkSession, stream: DataFrame, work: str, interval: str | None = None) -> DataFrame:
     """Subscribe to the topic and keep every record, repeats included."""
     table = AppendTable(f"{work}/records", SOURCE_SCHEMA)
     table.create_if_absent(spark)
-    runner.run_available(source.stream(spark), table.write_batch, f"{work}/checkpoint", "append")
+    runner.run(stream, table.write_batch, f"{work}/checkpoint", "append", interval)
     return table.rows(spark)
 
 
 def stream_keyed_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the ``avg`` topic read as a stream with a declared schema."""
-    return run_source_capture(spark, table_source(tables_dir), run_dir(spark, "stream_keyed_source"))
+    return run_source_capture(spark, record_stream(spark, tables_dir), run_dir(spark, "stream_keyed_source"))
 
 
 def _average_per_key(records: DataFrame) -> DataFrame:
-    return usable(records).groupBy("key").agg(
+    return records.groupBy("key").agg(
         F.avg("number").alias("avg"), F.count(F.lit(1)).alias("n")
     )
 
 
 def run_running_average(
-    spark: SparkSession, source: LogSource, work: str, dedup: bool = False, watermark: str | None = None
+    spark: SparkSession, stream: DataFrame, work: str, dedup: bool = False, watermark: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """All-time average per key, kept in the state store across batches and restarts.
 
     With ``dedup`` a record's redeliveries count once.  Without ``watermark`` the
-    ids of all records seen stay in state (exact for any lateness); with one,
+    ids of all usable records stay in state (exact for any lateness); with one,
     state older than the watermark is dropped, and so are records arriving later.
     """
-    records = source.stream(spark)
+    records = usable(stream)
     if dedup:
         if watermark:
             records = records.withWatermark("produced_at", watermark).dropDuplicatesWithinWatermark(RECORD_ID)
@@ -164,23 +159,23 @@ def run_running_average(
             records = records.dropDuplicates(RECORD_ID)
     table = KeyedUpsertTable(f"{work}/table", AVERAGE_SCHEMA, ["key"])
     table.create_if_absent(spark)
-    runner.run_available(_average_per_key(records), table.write_batch, f"{work}/checkpoint")
+    runner.run(_average_per_key(records), table.write_batch, f"{work}/checkpoint", interval=interval)
     return table.latest(spark)
 
 
 def running_key_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time average and count of usable values per key over the record stream."""
-    return run_running_average(spark, table_source(tables_dir), run_dir(spark, "running_key_average"))
+    return run_running_average(spark, record_stream(spark, tables_dir), run_dir(spark, "running_key_average"))
 
 
 def stream_dedup_key_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time average per key, each logged record counted once despite redelivery."""
     return run_running_average(
-        spark, table_source(tables_dir), run_dir(spark, "stream_dedup_key_average"), dedup=True
+        spark, record_stream(spark, tables_dir), run_dir(spark, "stream_dedup_key_average"), dedup=True
     )
 
 
-def run_key_averages_job(spark: SparkSession, source: LogSource, work: str) -> DataFrame:
+def run_key_averages_job(spark: SparkSession, stream: DataFrame, work: str, interval: str | None = None) -> DataFrame:
     """Maintain the result table ``(word, count)`` holding each key's average as a float.
 
     The table is created if absent (existing rows stay); after every batch the
@@ -189,44 +184,43 @@ def run_key_averages_job(spark: SparkSession, source: LogSource, work: str) -> D
     """
     table = KeyedUpsertTable(f"{work}/averages", RESULT_TABLE_SCHEMA, ["word"])
     table.create_if_absent(spark)
-    averages = _average_per_key(source.stream(spark)).select(
+    averages = _average_per_key(usable(stream)).select(
         F.col("key").alias("word"), F.col("avg").cast("float").alias("count")
     )
-    runner.run_available(averages, table.write_batch, f"{work}/checkpoint")
+    runner.run(averages, table.write_batch, f"{work}/checkpoint", interval=interval)
     return table.latest(spark)
 
 
 def job_key_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result table of per-key averages maintained from the ``avg`` topic."""
-    return run_key_averages_job(spark, table_source(tables_dir), run_dir(spark, "job_key_averages"))
+    return run_key_averages_job(spark, record_stream(spark, tables_dir), run_dir(spark, "job_key_averages"))
 
 
-def run_per_record_average(spark: SparkSession, source: LogSource, work: str) -> DataFrame:
-    """For every usable record, the average of its key's values so far (ordered by seq).
+def run_per_record_average(spark: SparkSession, stream: DataFrame, work: str, interval: str | None = None) -> DataFrame:
+    """For every usable record, the average of its key's values up to its seq.
 
-    Records with equal seq (redelivered copies) get equal averages.  Each
-    micro-batch is computed in parallel even when one key holds most records.
+    The stream is stored as a log, and the averages are computed over all of it.
+    Late records therefore count, and copies with equal seq get equal averages.
     """
-    records = usable(source.stream(spark)).select("seq", "key", "number")
-    sink = RunningTotals(f"{work}/running", [("key", StringType())], ("seq", LongType()),
-                         "running_avg", value="number", mean=True)
-    sink.create_if_absent(spark)
-    runner.run_available(records, sink.write_batch, f"{work}/checkpoint", "append")
-    return sink.rows(spark).select("seq", "key", "running_avg")
+    log = AppendTable(f"{work}/log", NUMBER_SCHEMA)
+    log.create_if_absent(spark)
+    runner.run(usable(stream).select("seq", "key", "number"), log.write_batch, f"{work}/checkpoint", "append", interval)
+    averages = running_values(log.rows(spark), ["key"], "seq", "running_avg", "number")
+    return averages.select("seq", "key", "running_avg")
 
 
 def per_record_running_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per usable record with its key's running average."""
-    return run_per_record_average(spark, table_source(tables_dir), run_dir(spark, "per_record_running_average"))
+    return run_per_record_average(spark, record_stream(spark, tables_dir), run_dir(spark, "per_record_running_average"))
 
 
-def run_keyed_upsert(spark: SparkSession, source: LogSource, work: str) -> DataFrame:
+def run_keyed_upsert(spark: SparkSession, stream: DataFrame, work: str, interval: str | None = None) -> DataFrame:
     """Upsert each batch by key so the record with the greatest seq per key survives.
 
     Each batch is first reduced to one row per key; replaying a batch rewrites
     the same rows, so it is harmless.
     """
-    table = KeyedUpsertTable(f"{work}/table", LATEST_SCHEMA, ["key"])
+    table = KeyedUpsertTable(f"{work}/table", LATEST_SCHEMA, ["key"], order="seq")
     table.create_if_absent(spark)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -235,14 +229,14 @@ def run_keyed_upsert(spark: SparkSession, source: LogSource, work: str) -> DataF
         ).select("key", "row.value", "row.seq")
         table.write_batch(newest, batch_id)
 
-    records = source.stream(spark).where(F.col("key").isNotNull()).select("key", "value", "seq")
-    runner.run_available(records, upsert, f"{work}/checkpoint", "append")
-    return table.latest(spark, order="seq")
+    records = stream.where(F.col("key").isNotNull()).select("key", "value", "seq")
+    runner.run(records, upsert, f"{work}/checkpoint", "append", interval)
+    return table.latest(spark)
 
 
 def keyed_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest record (greatest seq) per key of the ``avg`` topic, kept by upserts."""
-    return run_keyed_upsert(spark, table_source(tables_dir), run_dir(spark, "keyed_upsert_latest"))
+    return run_keyed_upsert(spark, record_stream(spark, tables_dir), run_dir(spark, "keyed_upsert_latest"))
 
 
 # The results stated in SQL (DuckDB dialect) over ``kv_records``.

@@ -10,7 +10,7 @@ state kept across batches and restarts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -20,43 +20,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType, BooleanType
 
 from tidewater.functions.text import (
-    PANDEMIC_TERMS, TOKEN_PATTERN, first_sentence, lexicon_class, matched_terms, mentions_any,
+    PANDEMIC_TERMS, TOKEN_PATTERN, first_sentence, matched_terms, mentions_any,
     sentiment_label, tokens,
 )
-from tidewater.operators.lookup import lookup_map
 from tidewater.session import read_table, run_dir
 from tidewater.streaming import runner
 from tidewater.streaming.sources import post_stream
-from tidewater.streaming.running import RunningTotals
+from tidewater.streaming.running import running_values
 from tidewater.streaming.upsert import AppendTable, KeyedUpsertTable
 
 ENGLISH = "en"
 
 
-@dataclass(frozen=True)
-class PostSource:
-    """Where the post stream comes from: a folder, or one table in it."""
-
-    folder: str
-    table: str | None = None
-    max_files_per_trigger: int | None = None
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return post_stream(spark, self.folder, self.table, self.max_files_per_trigger)
-
-
-def table_source(tables_dir: str) -> PostSource:
-    return PostSource(tables_dir, "posts.parquet")
+def table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table ``posts`` as a stream."""
+    return post_stream(spark, tables_dir, "posts.parquet")
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "posts")
 
 
-def lexicon_weights(spark: SparkSession, tables_dir: str) -> Column | None:
-    """The lexicon as a literal map term -> weight, or None when it is too large for one."""
-    lexicon = read_table(spark, tables_dir, "lexicon").select("term", "weight")
-    return lookup_map(lexicon, "term", "weight")
+def _lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "lexicon").select("term", "weight")
 
 
 def tracked(posts: DataFrame) -> DataFrame:
@@ -69,22 +55,25 @@ def tracked_english_with_place(posts: DataFrame) -> DataFrame:
     return tracked(posts.where(F.col("place").isNotNull() & (F.col("lang") == ENGLISH)))
 
 
-def with_class(posts: DataFrame, weights: Column) -> DataFrame:
-    """Add ``class``: the lexicon class of the first sentence (null when it has no tokens)."""
-    return posts.withColumn("class", lexicon_class(tokens(first_sentence(F.col("text"))), weights))
+def sentence_classes(posts: DataFrame, lexicon: DataFrame, keep: Sequence[str] = ("post_id",)) -> DataFrame:
+    """``keep``, first ``sentence``, its ``class`` and the number of ``copies`` for each distinct such row of ``posts``.
 
-
-def sentence_classes(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``post_id``, first ``sentence`` and its ``class`` for each row, by a join of its tokens with the lexicon."""
-    sentence = first_sentence(F.col("text"))
-    rows = posts.select(F.monotonically_increasing_id().alias("row"), "post_id", sentence.alias("sentence"))
-    words = rows.select("*", F.explode_outer(tokens(F.col("sentence"))).alias("term"))
-    scored = words.join(lexicon.select("term", "weight"), "term", "left").groupBy("row").agg(
-        F.first("post_id").alias("post_id"), F.first("sentence").alias("sentence"),
-        F.count("term").alias("n"), F.coalesce(F.sum("weight"), F.lit(0)).alias("total"),
+    The tokens are joined with the lexicon.  Spark sends a small lexicon to all
+    tasks; with a large one, adaptive execution splits the most common words.
+    """
+    own = [*keep, "sentence", "copies"]
+    rows = posts.select(*keep, first_sentence(F.col("text")).alias("sentence")).groupBy(*own[:-1]).agg(F.count(F.lit(1)).alias("copies"))
+    words = rows.select(*own, F.explode_outer(tokens(F.col("sentence"))).alias("term"))
+    scored = words.join(lexicon.select("term", "weight"), "term", "left").groupBy(*own).agg(
+        F.count("term").alias("n"), F.coalesce(F.sum("weight"), F.lit(0)).alias("total")
     )
     clamped = F.least(F.greatest(F.lit(2) + F.col("total"), F.lit(0)), F.lit(4)).cast("int")
-    return scored.select("post_id", "sentence", F.when(F.col("n") > 0, clamped).alias("class"))
+    return scored.select(*own, F.when(F.col("n") > 0, clamped).alias("class"))
+
+
+def each_copy(rows: DataFrame) -> DataFrame:
+    """Every row as often as its column ``copies`` says, without that column."""
+    return rows.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies")))).drop("copies")
 
 
 # ---------------------------------------------------------------- batch jobs
@@ -107,7 +96,7 @@ def tracked_english_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_sentiment_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post with the lexicon class of its first sentence."""
     posts = _posts(spark, tables_dir).select("post_id", "text")
-    return sentence_classes(posts, read_table(spark, tables_dir, "lexicon")).select("post_id", "class")
+    return each_copy(sentence_classes(posts, _lexicon(spark, tables_dir))).select("post_id", "class")
 
 
 def train_sentiment_model(labelled: DataFrame, features: int = 1 << 18) -> PipelineModel:
@@ -135,21 +124,25 @@ def classify_with_model(posts: DataFrame, model: PipelineModel) -> DataFrame:
     return classes.unionByName(empty.select("post_id", F.lit(None).cast("int").alias("class")))
 
 
-def post_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classify every post's first sentence with a trained model.
+def post_sentiment_model(spark: SparkSession, tables_dir: str, model: PipelineModel | None = None) -> DataFrame:
+    """Classify every post's first sentence with a trained text model.
 
-    The model here is trained on the lexicon classes of the posts themselves
-    (distinct posts with a class), showing the path a separately trained model
-    takes; any saved ``PipelineModel`` with a ``sentence`` input can replace it.
+    ``model`` is any pipeline with a ``sentence`` input and a ``prediction``, such
+    as one saved earlier and loaded with ``PipelineModel.load``.  Without one, a
+    model is trained on the lexicon classes of the posts.
     """
     posts = _posts(spark, tables_dir).select("post_id", "text")
-    scored = sentence_classes(posts.dropDuplicates(["post_id"]), read_table(spark, tables_dir, "lexicon"))
-    labelled = scored.where(F.col("class").isNotNull()).select("sentence", F.col("class").cast("double").alias("label"))
-    model = train_sentiment_model(labelled)
+    if model is None:
+        scored = sentence_classes(posts, _lexicon(spark, tables_dir)).where(F.col("class").isNotNull())
+        model = train_sentiment_model(scored.select("sentence", F.col("class").cast("double").alias("label")))
     return classify_with_model(posts, model)
 
 
 # ---------------------------------------------------------------- streaming jobs
+#
+# Each ``run_`` function takes any stream with the columns of ``posts`` and a folder ``work`` for
+# its table and checkpoint.  It returns when all that is available is processed; with an
+# ``interval`` it goes on until the query is stopped.
 
 SOURCE_SCHEMA = StructType([
     StructField("post_id", LongType()), StructField("created_at", TimestampType()),
@@ -161,60 +154,66 @@ COUNT_SCHEMA = StructType([
     StructField("country", StringType()), StructField("class", IntegerType()), StructField("count", LongType()),
 ])
 
+CLASS_SCHEMA = StructType([
+    StructField("post_id", LongType()), StructField("country", StringType()), StructField("class", IntegerType()),
+])
+
 RESULT_TABLE_SCHEMA = StructType([
     StructField("country", StringType()), StructField("sentiment", StringType()), StructField("count", IntegerType()),
 ])
 
 
-
-def run_post_capture(spark: SparkSession, source: PostSource, work: str) -> DataFrame:
+def run_post_capture(spark: SparkSession, stream: DataFrame, work: str, interval: str | None = None) -> DataFrame:
     """Ingest the feed with its declared schema, exposing text, language and country."""
-    rows = source.stream(spark).select(
+    rows = stream.select(
         "post_id", "created_at", "text", "lang",
         F.col("place").isNotNull().alias("has_place"), F.col("place.country").alias("country"),
     )
     table = AppendTable(f"{work}/posts", SOURCE_SCHEMA)
     table.create_if_absent(spark)
-    runner.run_available(rows, table.write_batch, f"{work}/checkpoint", "append")
+    runner.run(rows, table.write_batch, f"{work}/checkpoint", "append", interval)
     return table.rows(spark)
 
 
 def stream_post_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The post feed read as a stream with a declared schema."""
-    return run_post_capture(spark, table_source(tables_dir), run_dir(spark, "stream_post_source"))
+    return run_post_capture(spark, table_stream(spark, tables_dir), run_dir(spark, "stream_post_source"))
 
 
-def _classified_stream(spark: SparkSession, source: PostSource, weights: Column, dedup: bool) -> DataFrame:
-    if weights is None:
-        raise ValueError("the lexicon is too large to score a stream with a literal map")
-    posts = source.stream(spark)
-    if dedup:
-        # Without a watermark every post id stays in state, which keeps the
-        # count exact however late a redelivery arrives.
-        posts = posts.dropDuplicates(["post_id"])
-    scored = with_class(tracked_english_with_place(posts), weights)
-    return scored.where(F.col("class").isNotNull()).select(
-        "post_id", F.col("place.country").alias("country"), "class"
-    )
+def _counted(stream: DataFrame) -> DataFrame:
+    """Tracked English posts with a place and a first sentence that has tokens."""
+    known = tracked_english_with_place(stream).where(F.size(tokens(first_sentence(F.col("text")))) > 0)
+    return known.select("post_id", F.col("place.country").alias("country"), "text")
 
 
 def run_country_counts(
-    spark: SparkSession, source: PostSource, weights: Column, work: str, dedup: bool = False
+    spark: SparkSession, stream: DataFrame, lexicon: DataFrame, work: str, dedup: bool = False, interval: str | None = None
 ) -> DataFrame:
-    """All-time counts per (country, class), upserted after every batch."""
-    counts = _classified_stream(spark, source, weights, dedup).groupBy("country", "class").agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    """All-time counts per (country, class).
+
+    Each batch is scored against the lexicon, and its counts are added to those
+    stored before it, so a replayed batch changes nothing.  With ``dedup`` each
+    post id counts once; the ids of all counted posts stay in state, which keeps
+    the counts exact however late a redelivery arrives.
+    """
+    posts = _counted(stream)
+    if dedup:
+        posts = posts.dropDuplicates(["post_id"])
     table = KeyedUpsertTable(f"{work}/counts", COUNT_SCHEMA, ["country", "class"])
     table.create_if_absent(spark)
-    runner.run_available(counts, table.write_batch, f"{work}/checkpoint")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        classes = sentence_classes(batch, lexicon, ["post_id", "country"])
+        table.add_batch(classes.groupBy("country", "class").agg(F.sum("copies").alias("count")), batch_id, "count")
+
+    runner.run(posts, add, f"{work}/checkpoint", "append", interval)
     return table.latest(spark)
 
 
 def country_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time count of tracked English posts with a place per country and class, with labels."""
     counts = run_country_counts(
-        spark, table_source(tables_dir), lexicon_weights(spark, tables_dir), run_dir(spark, "country_sentiment_counts")
+        spark, table_stream(spark, tables_dir), _lexicon(spark, tables_dir), run_dir(spark, "country_sentiment_counts")
     )
     return counts.select("country", "class", sentiment_label(F.col("class")).alias("label"), "count")
 
@@ -222,51 +221,63 @@ def country_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_country_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-country class counts, each post id counted once despite redelivery."""
     return run_country_counts(
-        spark, table_source(tables_dir), lexicon_weights(spark, tables_dir),
+        spark, table_stream(spark, tables_dir), _lexicon(spark, tables_dir),
         run_dir(spark, "stream_dedup_country_sentiment"), dedup=True,
     )
 
 
-def run_country_sentiment_job(spark: SparkSession, source: PostSource, weights: Column, work: str) -> DataFrame:
+def run_country_sentiment_job(
+    spark: SparkSession, stream: DataFrame, lexicon: DataFrame, work: str, interval: str | None = None
+) -> DataFrame:
     """Maintain the result table ``(country, sentiment, count)`` keyed by country plus class digit.
 
-    Posts need a place with a country.  The table is created if absent; the
-    changed keys are upserted after every batch; state is checkpointed, so a
+    Posts need a place with a country.  The table is created if absent, and the
+    changed keys are upserted after every batch.  Offsets are checkpointed, so a
     restart resumes without loss or double counting.
     """
     table = KeyedUpsertTable(f"{work}/sentiment", RESULT_TABLE_SCHEMA, ["country"])
     table.create_if_absent(spark)
-    posts = _classified_stream(spark, source, weights, dedup=False).where(F.col("country").isNotNull())
-    counts = posts.groupBy("country", "class").agg(F.count(F.lit(1)).alias("n")).select(
-        F.concat(F.col("country"), F.col("class").cast("string")).alias("country"),
-        sentiment_label(F.col("class")).alias("sentiment"),
-        F.col("n").cast("int").alias("count"),
-    )
-    runner.run_available(counts, table.write_batch, f"{work}/checkpoint")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = sentence_classes(batch, lexicon, ["post_id", "country"]).groupBy("country", "class").agg(F.sum("copies").alias("count"))
+        named = counts.select(
+            F.concat("country", F.col("class").cast("string")).alias("country"), sentiment_label(F.col("class")).alias("sentiment"), "count"
+        )
+        table.add_batch(named, batch_id, "count")
+
+    runner.run(_counted(stream).where(F.col("country").isNotNull()), add, f"{work}/checkpoint", "append", interval)
     return table.latest(spark)
 
 
 def job_country_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result table of sentiment counts per country and class, maintained from the post stream."""
     return run_country_sentiment_job(
-        spark, table_source(tables_dir), lexicon_weights(spark, tables_dir), run_dir(spark, "job_country_sentiment")
+        spark, table_stream(spark, tables_dir), _lexicon(spark, tables_dir), run_dir(spark, "job_country_sentiment")
     )
 
 
-def run_per_record_counts(spark: SparkSession, source: PostSource, weights: Column, work: str) -> DataFrame:
-    """For every counted post, the running count of its (country, class) so far, by post id."""
-    posts = _classified_stream(spark, source, weights, dedup=False)
-    sink = RunningTotals(f"{work}/running", [("country", StringType()), ("class", IntegerType())],
-                         ("post_id", LongType()), "count_so_far", mean=False)
-    sink.create_if_absent(spark)
-    runner.run_available(posts, sink.write_batch, f"{work}/checkpoint", "append")
-    return sink.rows(spark).select("post_id", "country", "class", "count_so_far")
+def run_per_record_counts(
+    spark: SparkSession, stream: DataFrame, lexicon: DataFrame, work: str, interval: str | None = None
+) -> DataFrame:
+    """For every counted post, the count of its (country, class) up to its post id.
+
+    Scored posts are stored as a log, and the counts are computed over all of it.
+    """
+    log = AppendTable(f"{work}/log", CLASS_SCHEMA)
+    log.create_if_absent(spark)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        log.write_batch(each_copy(sentence_classes(batch, lexicon, ["post_id", "country"])), batch_id)
+
+    runner.run(_counted(stream), store, f"{work}/checkpoint", "append", interval)
+    counts = running_values(log.rows(spark), ["country", "class"], "post_id", "count_so_far")
+    return counts.select("post_id", "country", "class", "count_so_far")
 
 
 def per_record_sentiment_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per counted post with the running count of its country and class."""
     return run_per_record_counts(
-        spark, table_source(tables_dir), lexicon_weights(spark, tables_dir), run_dir(spark, "per_record_sentiment_count")
+        spark, table_stream(spark, tables_dir), _lexicon(spark, tables_dir), run_dir(spark, "per_record_sentiment_count")
     )
 
 

@@ -73,14 +73,18 @@ def _start(
     return writer.start()
 
 
-def run_available(
+def run(
     stream: DataFrame,
     sink: Callable[[DataFrame, int], None],
     checkpoint: str,
     output_mode: str = "update",
+    interval: str | None = None,
 ) -> None:
-    """Process everything available now, then stop (resuming from ``checkpoint``)."""
-    query = start(stream, sink, checkpoint, output_mode)
+    """Process everything available now, resuming from ``checkpoint``, and return.
+
+    With ``interval`` this goes on with what arrives later, until the query is stopped.
+    """
+    query = start(stream, sink, checkpoint, output_mode, interval)
     query.awaitTermination()
     error = query.exception()
     if error is not None:

@@ -1,114 +1,41 @@
-"""Per-record running totals over a stream, split across tasks even for a hot key.
+"""Running values per record over a stored log, split across tasks even for a hot key.
 
-For every record, the total (or count) of its key's values over all records
-so far: earlier batches, plus records of the same batch up to its order value
-(records with equal order value, such as redelivered copies, all count and
-get equal results).
+For every record: the mean (or count) of its key's values over all records up to
+its order value.  Records with equal order value, such as redelivered copies, all
+count and get equal results.  As the log is complete, it doesn't matter in which
+batch or order the records arrived.
 
-Each micro-batch is computed in parallel inside ``foreachBatch``:
-
-1. range-partition the batch by (key, order), so a key holding a large share
-   of the rows spans many tasks, each with a contiguous run of its records;
-2. running totals within each (partition, key) by a window ordered by the
-   order column, whose RANGE frame includes equal order values;
-3. per (partition, key) totals, one row each, summed over the key's earlier
-   partitions by a window whose groups are at most the number of partitions;
-4. the key's totals from earlier batches, read from a keyed state table.
-
-The state table keeps one folder per batch; a batch reads the state as it
-stood before it, so a replayed batch rewrites the same rows.
+1. The log is range-partitioned by (key, order), so a key with a large share of
+   the rows spans many tasks, each with a contiguous run of its records.
+2. A window sums within each (part, key).
+3. The sums of whole parts, one row each, are added up over the key's earlier parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StructField, StructType
-from pyspark.sql.window import Window
-
-from tidewater.streaming.upsert import AppendTable, KeyedUpsertTable
-
-
-class RunningTotals:
-    """``foreachBatch`` sink emitting each record with its key's running mean or count."""
-
-    def __init__(
-        self,
-        path: str,
-        keys: Sequence[tuple[str, DataType]],
-        order: tuple[str, DataType],
-        out: str,
-        value: str | None = None,
-        mean: bool = True,
-    ):
-        self.keys = [k for k, _ in keys]
-        self.order = order[0]
-        self.value = value
-        self.out = out
-        self.mean = mean
-        key_type = StructType([StructField(k, t) for k, t in keys])
-        self.state = KeyedUpsertTable(
-            f"{path}/state",
-            StructType([StructField("k", key_type), StructField("total", DoubleType()),
-                        StructField("n", LongType())]),
-            ["k"],
-        )
-        out_type = DoubleType() if mean else LongType()
-        self.records = AppendTable(
-            f"{path}/records",
-            StructType([StructField(k, t) for k, t in keys] + [StructField(order[0], order[1]),
-                                                            StructField(out, out_type)]),
-        )
-
-    def create_if_absent(self, spark) -> None:
-        self.state.create_if_absent(spark)
-        self.records.create_if_absent(spark)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        value = F.col(self.value).cast("double") if self.value else F.lit(1.0)
-        rows = batch.select(F.struct(*self.keys).alias("k"), F.col(self.order), value.alias("v"))
-        ranged = (
-            rows.repartitionByRange("k", self.order)
-            .withColumn("part", F.spark_partition_id())
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        upto = Window.partitionBy("part", "k").orderBy(self.order).rangeBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        local = ranged.select(
-            "part", "k", self.order,
-            F.sum("v").over(upto).alias("ls"), F.count(F.lit(1)).over(upto).alias("lc"),
-        )
-        totals = ranged.groupBy("part", "k").agg(F.sum("v").alias("ps"), F.count(F.lit(1)).alias("pc"))
-        earlier = Window.partitionBy("k").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-        previous = self.state.latest_before(spark, batch_id)
-        offsets = totals.select(
-            "part", "k",
-            F.coalesce(F.sum("ps").over(earlier), F.lit(0.0)).alias("os"),
-            F.coalesce(F.sum("pc").over(earlier), F.lit(0)).alias("oc"),
-        ).join(previous, "k", "left").select(
-            "part", "k",
-            (F.col("os") + F.coalesce(F.col("total"), F.lit(0.0))).alias("os"),
-            (F.col("oc") + F.coalesce(F.col("n"), F.lit(0))).alias("oc"),
-        )
-        joined = local.join(offsets, ["part", "k"])
-        result = ((F.col("os") + F.col("ls")) / (F.col("oc") + F.col("lc"))) if self.mean \
-            else (F.col("oc") + F.col("lc"))
-        self.records.write_batch(
-            joined.select(*[F.col(f"k.{k}").alias(k) for k in self.keys], self.order, result.alias(self.out)),
-            batch_id,
-        )
-        batch_totals = totals.groupBy("k").agg(F.sum("ps").alias("bs"), F.sum("pc").alias("bc"))
-        new_state = batch_totals.join(previous, "k", "left").select(
-            "k",
-            (F.col("bs") + F.coalesce(F.col("total"), F.lit(0.0))).alias("total"),
-            (F.col("bc") + F.coalesce(F.col("n"), F.lit(0))).alias("n"),
-        )
-        self.state.write_batch(new_state, batch_id)
-        ranged.unpersist()
 
-    def rows(self, spark) -> DataFrame:
-        return self.records.rows(spark)
+from tidewater.session import materialize
+
+
+def running_values(records: DataFrame, keys: Sequence[str], order: str, out: str, value: str | None = None) -> DataFrame:
+    """``keys``, ``order`` and ``out`` for each record: the running mean of ``value``, or the count without one."""
+    number = F.col(value).cast("double") if value else F.lit(0.0)
+    rows = records.select(F.struct(*keys).alias("k"), order, number.alias("v"))
+    parts = materialize(rows.repartitionByRange("k", order).withColumn("part", F.spark_partition_id()), "running-parts")
+    upto = Window.partitionBy("part", "k").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = parts.select("part", "k", order, F.sum("v").over(upto).alias("total"), F.count(F.lit(1)).over(upto).alias("n"))
+    earlier = Window.partitionBy("k").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = parts.groupBy("part", "k").agg(F.sum("v").alias("part_total"), F.count(F.lit(1)).alias("part_n"))
+    before = sums.select(
+        "part", "k",
+        F.coalesce(F.sum("part_total").over(earlier), F.lit(0.0)).alias("total_before"),
+        F.coalesce(F.sum("part_n").over(earlier), F.lit(0)).alias("n_before"),
+    ).withColumnsRenamed({"part": "own_part", "k": "own_k"})
+    joined = inside.join(before, (F.col("part") == F.col("own_part")) & F.col("k").eqNullSafe(F.col("own_k")))
+    n = F.col("n_before") + F.col("n")
+    result = (F.col("total_before") + F.col("total")) / n if value else n
+    return joined.select(*[F.col(f"k.{k}").alias(k) for k in keys], order, result.alias(out))
