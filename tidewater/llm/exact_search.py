@@ -44,16 +44,25 @@ def scaled_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 def _grid(queries: DataFrame, vectors: DataFrame) -> DataFrame:
-    """One row for each block of queries and block of vectors of the same length, with both lists."""
+    """One row for each block of queries and block of vectors of the same length, with both lists.
 
-    def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
-        counts = rows.groupBy(F.size("v").alias("width")).agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("blocks"))
-        placed = rows.withColumn("width", F.size("v")).join(F.broadcast(counts), "width")
-        at = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias(name)
-        own = F.struct(*[c for c in rows.columns])
-        return placed.select("width", at, own.alias("own")).groupBy("width", name).agg(F.collect_list("own").alias(f"{name}s"))
+    Both blocks are sent to the cell where they meet, so no task gets all vectors.
+    """
+
+    def counted(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy(F.size("v").alias("width")).agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(f"{name}_blocks"))
+
+    # One row for each length that vectors have.
+    sizes = counted(queries, QUERY_BLOCK, "query").join(counted(vectors, VECTOR_BLOCK, "vector"), "width")
+
+    def blocks(rows: DataFrame, name: str, other: str) -> DataFrame:
+        at = F.pmod(F.xxhash64("vec_id"), F.col(f"{name}_blocks")).cast("int").alias(name)
+        own = F.struct(*[F.col(c) for c in rows.columns]).alias("own")
+        placed = rows.withColumn("width", F.size("v")).join(sizes, "width").select("width", f"{other}_blocks", at, own)
+        lists = placed.groupBy("width", name, f"{other}_blocks").agg(F.collect_list("own").alias(f"{name}s"))
+        return lists.select("width", name, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other), f"{name}s")
 
-    return blocks(queries, QUERY_BLOCK, "query").join(blocks(vectors, VECTOR_BLOCK, "vector"), "width")
+    return blocks(queries, "query", "vector").join(blocks(vectors, "vector", "query"), ["width", "query", "vector"])
 
 
 def _matrix(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +136,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         return places[reached][best], total[reached][best]
 
     def in_cells(own: DataFrame, find: Callable) -> DataFrame:
-        return _grid(own, vectors).select("querys", "vectors").repartition("querys").mapInArrow(_search(find), _RESULT)
+        return _grid(own, vectors).select("querys", "vectors").mapInArrow(_search(find), _RESULT)
 
     def best_first(found: DataFrame) -> DataFrame:
         order = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id")))
