@@ -41,3 +41,10 @@ def test_delimited_catalog_and_dictionary(spark, scratch):
         f.write("0, rock\n1, pop \n# comment\nx, bad\n0, metal\n2,folk\n")
     got = {r.tag_id: r.name for r in scan_dictionary(spark, dictionary).collect()}
     assert got == {0: "metal", 1: "pop", 2: "folk"}
+
+
+def test_part_files_are_numbered_in_their_order(spark, tmp_path):
+    for part in (99999, 100000, 2):
+        (tmp_path / f"part-{part:05d}-x.txt").write_text(f"{part}\n")
+    got = number_lines(spark, str(tmp_path)).orderBy("id").collect()
+    assert [tuple(r) for r in got] == [(0, "2"), (1, "99999"), (2, "100000")]

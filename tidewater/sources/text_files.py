@@ -16,7 +16,7 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def number_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(id, value)``: every line with its zero-based position (files in path order).
+    """``(id, value)``: every line with its zero-based position (part files by number, others in path order).
 
     A text scan has no row index, so rows are numbered within each input split
     (``monotonically_increasing_id`` counts rows within a partition, and a
@@ -35,7 +35,9 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = rows.groupBy("file", "start").agg(
         F.count(F.lit(1)).alias("n"), F.min("row").alias("first")
     )
-    before = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    # As text, part-100000 would come before part-99999.
+    part = F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
+    before = Window.orderBy(part, "file", "start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "file", "start", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
     )
