@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.session import read_table
 
 MARKER = "▁"
-#: Parts whose paths are kept by each Python worker, and the longest such part.
+#: Parts (and pairs of pieces) that each Python worker remembers, and the longest such part.
 _KEPT_PARTS, _KEPT_LENGTH = 400_000, 48
 
 
@@ -69,6 +70,8 @@ class PieceTransducer:
     def _may_follow(self, left: str, right: str) -> bool:
         known = self._neighbours.get((left, right))
         if known is None:
+            if len(self._neighbours) >= _KEPT_PARTS:
+                self._neighbours.clear()
             known = self._neighbours[left, right] = self._merged(left + right) == [left, right]
         return known
 
@@ -125,6 +128,12 @@ class PieceTransducer:
         return text[1:] if text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def _worker_transducer(model: bytes) -> PieceTransducer:
+    """The transducer of a Python worker, which keeps its paths from one task to the next."""
+    return PieceTransducer(model)
+
+
 def model_path(folder: str | None = None, name: str = "piece_bpe_32k.model") -> str:
     """Path of a model file in ``folder``, which defaults to the environment variable TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -142,7 +151,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         model = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = PieceTransducer(model)
+        transducer = _worker_transducer(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 rows = batch.slice(at, 512)
