@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from tidewater.llm.repeated_passages import chunk_ends, remove_repeated_passages, repeated_passages, rolling_hash
+from tidewater.llm.repeated_passages import REACH, chosen_places, remove_repeated_passages, repeated_passages
 
 SCHEMA = "doc_id bigint, text string, start int"
 
@@ -40,9 +40,25 @@ def test_empty_table(spark):
     assert repeated_passages(docs).collect() == [] and remove_repeated_passages(docs).collect() == []
 
 
-def test_chunks_rebuild_the_text_and_hash_rolls():
+def lost(docs) -> dict[int, int]:
+    """Characters of each document that one with a smaller id holds."""
+    return {r.doc_id: sum(p.stop - p.start for p in r.passages if p.first_doc_id < r.doc_id) for r in repeated_passages(docs).collect()}
+
+
+def test_two_documents_at_many_offsets(spark):
+    rng = random.Random(8)
+    passages = [words(rng, 50) for _ in range(150)]
+    rows = [(1000 * n + k, f"{words(rng, rng.randrange(90))} {p} {words(rng, rng.randrange(90))}", 0) for n in (0, 1) for k, p in enumerate(passages)]
+    found = lost(spark.createDataFrame(rows, SCHEMA))
+    assert set(found) == {k for k, *_ in rows}
+    assert all(found[k] == 0 and 100 <= found[1000 + k] <= len(p) + 2 for k, p in enumerate(passages))
+
+
+def test_places_depend_on_the_text_around_only():
     data = np.frombuffer(words(random.Random(1), 500).encode(), dtype=np.uint8)
-    ends = chunk_ends(data)
-    assert ends[-1] == len(data) and ends == sorted(set(ends))
-    assert rolling_hash(data)[400] == rolling_hash(data[369:401])[-1]
-    assert chunk_ends(data[:0]) == []
+    whole = chosen_places(data, data == 32)
+    assert np.diff(whole).max() <= REACH
+    for cut in range(100, 200):
+        part = chosen_places(data[cut:-cut], data[cut:-cut] == 32) + cut
+        inside = whole[(whole >= cut + REACH) & (whole < len(data) - cut - REACH - 8)]
+        assert set(inside) <= set(part) and len(part) <= len(inside) + 2

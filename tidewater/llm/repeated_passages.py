@@ -1,133 +1,160 @@
-"""Passages that repeat across documents, by content-defined chunking.
-
-A gear hash (Xia et al., "FastCDC", USENIX ATC 2016) rolls over the bytes of each
-text, and a chunk ends after a space where the hash has some zero bits.  The
-condition is strict for short chunks and loose for longer ones.  Cuts depend on
-the nearest 32 bytes only, so a passage is cut alike wherever it stands, and an
-insertion changes no more than the chunks around it.  Chunks are compared by a
-128-bit digest.  Chunks that lie next to each other form one passage, and only
-passages of ``least_chars`` characters or more count.
+"""Passages that repeat across documents, by fingerprints at places the text itself chooses.
+
+In every stretch of ``REACH`` places the one with the smallest hash of its next
+eight bytes is chosen (Schleimer, Wilkerson and Aiken, "Winnowing", SIGMOD 2003).
+Beginnings of words go before other places, which serve where no word begins, as in
+Chinese or encoded data.  Around each chosen place lies a span of whole words with
+``least_chars`` characters or more, and spans are compared by a 96-bit digest.  A span
+holds everything that its choice depends on, so all documents with the same passage
+have the same spans in it.
+
+A passage that two documents hold is found for certain if it is longer than
+``least_chars`` characters by ``REACH + 2 * WORD`` bytes, and usually by ``REACH``.
+At either end of a found passage up to that many bytes may stay unnoticed.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import mix, text_bytes, text_groups
+from tidewater.llm.words import mix, text_bytes
 from tidewater.session import read_table
 
-LEAST_BYTES, USUAL_BYTES, MOST_BYTES = 24, 48, 160
-_GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
-#: Of the places after a space, one in 16 ends a short chunk and one in 2 a longer one.
-_STRICT, _LOOSE = np.uint32(0xF0000000), np.uint32(0x80000000)
-_CHUNK = "doc_id bigint, start int, stop int, digest_a bigint, digest_b bigint"
-
-
-def rolling_hash(data: np.ndarray) -> np.ndarray:
-    """Gear hash of the last 32 bytes at each place."""
-    out = _GEAR[data]
-    for width in (1, 2, 4, 8, 16):
-        shifted = out[:-width] << np.uint32(width)
-        out = out.copy()
-        out[width:] += shifted
-    return out
-
-
-def chunk_ends(data: np.ndarray) -> list[int]:
-    """Where the chunks of one text end."""
-    hashes, size = rolling_hash(data), len(data)
-    places = np.flatnonzero((data == 32) | (data == 10))
-    strict = (places[hashes[places] & _STRICT == 0] + 1).tolist()
-    loose = (places[hashes[places] & _LOOSE == 0] + 1).tolist()
-    ends, start = [], 0
-    while size - start > LEAST_BYTES:
-        stop = min(start + MOST_BYTES, size)
-        for cuts, low, high in ((strict, LEAST_BYTES, USUAL_BYTES), (loose, USUAL_BYTES, MOST_BYTES)):
-            k = bisect_left(cuts, start + low)
-            if k < len(cuts) and cuts[k] < start + high:
-                stop = min(stop, cuts[k])
-                break
-        while stop < size and data[stop] & 0xC0 == 0x80:  # never inside a character
-            stop += 1
-        ends.append(stop)
-        start = stop
-    if start < size:
-        ends.append(size)
-    return ends
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each chunk of at least ``LEAST_BYTES`` bytes, with places in characters."""
-    for batch in batches:
-        data, offsets = text_bytes(batch.column(1))
-        ids = batch.column(0)
-        for first, last in text_groups(offsets):
-            part = data[offsets[first] : offsets[last]]
-            bounds = (offsets[first : last + 1] - offsets[first]).tolist()
-            ends, owners = [], []
+#: Places of which one is chosen, bytes in which a word's begin or end is looked for, and bytes in a hash.
+REACH, WORD, GRAM = 46, 32, 8
+_SPAN = "doc_id bigint, start int, stop int, digest_a bigint, digest_b int"
+_PASSAGES = "doc_id bigint, passages array<struct<start: int, stop: int, first_doc_id: bigint>>"
+_NO_WORD, _NO_CHARACTER = np.uint32(1 << 31), np.uint32(2**32 - 1)
+
+
+def _sliding(pick: Callable, values: np.ndarray, width: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) of each ``width`` neighbours."""
+    n = 1
+    while n < width:
+        step = min(n, width - n)
+        values = pick(values[:-step], values[step:])
+        n += step
+    return values
+
+
+def chosen_places(data: np.ndarray, space: np.ndarray, reach: int = REACH) -> np.ndarray:
+    """Places with the smallest hash in some stretch of ``reach`` places; ``space`` marks white space.
+
+    Left out are places so near to an end of the text that some of these stretches aren't whole.
+    """
+    if len(data) < 2 * reach + GRAM:
+        return np.zeros(0, np.int64)
+    grams = np.ndarray(len(data) - GRAM + 1, "<u8", data, strides=(1,)).copy()
+    hashes = (mix(grams) >> np.uint64(33)).astype(np.uint32)
+    n = len(hashes)
+    hashes[1:][~space[: n - 1] | space[1:n]] |= _NO_WORD
+    hashes[data[:n] & 0xC0 == 0x80] = _NO_CHARACTER
+    least = _sliding(np.minimum, hashes, reach)
+    places = np.flatnonzero(_sliding(np.maximum, least, reach) == hashes[reach - 1 : n - reach + 1]) + reach - 1
+    # Where a few characters repeat on and on, all these places begin alike, and some of them will do.
+    again = np.concatenate([[False], (np.diff(places) <= GRAM) & (np.diff(hashes[places]) == 0)])[: len(places)]
+    if again.any():
+        run = np.maximum.accumulate(np.where(again, 0, np.arange(len(places))))
+        part = (places - places[run]) // max(reach // 2, 1)
+        places = places[~again | (np.diff(part, prepend=0) != 0) | ~np.append(again[1:], False)]
+    return places
+
+
+def text_spans(data: np.ndarray, least_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last byte places of the spans of one text, and the characters before each byte."""
+    begins_character = data & 0xC0 != 0x80
+    chars = np.zeros(len(data) + 1, np.int64)
+    np.cumsum(begins_character, out=chars[1:])
+    limits = np.append(np.flatnonzero(begins_character), len(data))
+    if len(limits) <= least_chars:
+        return limits[:0], limits[:0], chars
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    blanks = np.flatnonzero(space)
+    reach = min(REACH, least_chars)
+    places = chosen_places(data, space, reach)
+    # All that the choice depends on, and the last characters of the text.
+    low = limits[np.searchsorted(limits, np.append(places - reach + 1, limits[-1 - least_chars]))]
+    high = limits[np.searchsorted(limits, np.append(places + reach + GRAM - 1, len(data)))]
+    begins = np.append(0, blanks + 1)
+    word = begins[np.searchsorted(begins, low, side="right") - 1]
+    starts = np.append(0, np.where(low - word <= WORD, word, low))
+    least = np.maximum(limits[np.minimum(chars[starts] + least_chars, len(limits) - 1)], np.append(0, high))
+    ends = np.append(blanks, len(data))
+    word = ends[np.searchsorted(ends, least)]
+    stops = np.where(word - least <= WORD, word, least)
+    return starts, stops, chars
+
+
+def _spans(least_chars: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(1))
+            bounds = offsets.tolist()
+            owners, places, digests = [], [], []
             for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                own = chunk_ends(part[a:b])
-                ends += [a + e for e in own]
-                owners += [k] * len(own)
-            if not ends:
-                continue
-            stop, owner = np.array(ends), np.array(owners)
-            start = np.concatenate([[0], stop[:-1]])
-            chars = np.concatenate([[0], np.cumsum(part & 0xC0 != 0x80)])
-            text_start = chars[np.array(bounds)[owner]]
-            digests = []
-            for seed in (0x9E3779B97F4A7C15, 0xD1342543DE82EF95):
-                # A polynomial in an odd base, summed from the end of each chunk.
-                powers = np.full(MOST_BYTES + 4, seed, dtype=np.uint64)
-                powers[0] = 1
-                powers = np.multiply.accumulate(powers)
-                from_end = np.repeat(stop, stop - start) - 1 - np.arange(len(part))
-                terms = mix(part.astype(np.uint64) + np.uint64(seed)) * powers[from_end]
-                digests.append(mix(np.add.reduceat(terms, start)).view(np.int64))
-            long = stop - start >= LEAST_BYTES
-            columns = [ids.take(pa.array(first + owner[long]))]
-            columns += [pa.array((chars[x] - text_start)[long].astype(np.int32)) for x in (start, stop)]
-            columns += [pa.array(d[long]) for d in digests]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "stop", "digest_a", "digest_b"])
-
-
-def _passages(chunks: Column) -> Column:
-    """Join sorted chunks that touch and come first in the same document."""
-
-    def add(done: Column, chunk: Column) -> Column:
-        last = F.element_at(done, -1)
-        touches = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["stop"] == chunk["start"]) & (
-            F.try_element_at(done, F.lit(-1))["first_doc_id"] == chunk["first_doc_id"]
-        )
-        longer = F.struct(last["start"].alias("start"), chunk["stop"].alias("stop"), chunk["first_doc_id"].alias("first_doc_id"))
-        return F.when(touches, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(chunk)))
-
-    return F.aggregate(chunks, F.filter(chunks, lambda c: F.lit(False)), add)
+                if b - a >= least_chars:
+                    own = data[a:b]
+                    starts, stops, chars = text_spans(own, least_chars)
+                    view = memoryview(own)
+                    digests += [blake2b(view[x:y], digest_size=12).digest() for x, y in zip(starts.tolist(), stops.tolist())]
+                    owners.append(np.full(len(starts), k))
+                    places.append(np.stack([chars[starts], chars[stops]]).astype(np.int32))
+            if digests:
+                start, stop = np.concatenate(places, axis=1)
+                both = np.frombuffer(b"".join(digests), np.dtype([("a", "<i8"), ("b", "<i4")]))
+                columns = [batch.column(0).take(pa.array(np.concatenate(owners)))]
+                columns += [pa.array(np.ascontiguousarray(c)) for c in (start, stop, both["a"], both["b"])]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "stop", "digest_a", "digest_b"])
+
+    return run
+
+
+def join_spans(start: np.ndarray, stop: np.ndarray, holder: np.ndarray) -> list[dict[str, int]]:
+    """Passages without overlap; each part goes to the smallest ``holder`` of the spans over it."""
+    bounds = np.unique(np.concatenate([start, stop]))
+    low, high = np.searchsorted(bounds, start), np.searchsorted(bounds, stop)
+    size = high - low
+    under = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
+    none = np.iinfo(np.int64).max  # no holder, as a greater id holds each span as well
+    best = np.full(len(bounds), none)
+    np.minimum.at(best, under, np.repeat(holder, size))
+    begins = np.flatnonzero(np.diff(best, prepend=none))
+    ends = np.append(begins[1:], len(bounds) - 1)
+    return [
+        {"start": int(bounds[a]), "stop": int(bounds[b]), "first_doc_id": int(best[a])} for a, b in zip(begins, ends) if best[a] != none
+    ]
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("first_doc_id", pa.int64())]))
+        spans = (row.values for row in batch.column(1))
+        joined = [join_spans(*[own.field(k).to_numpy(zero_copy_only=False) for k in range(3)]) for own in spans]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(joined, kind)], names=["doc_id", "passages"])
 
 
 def repeated_passages(docs: DataFrame, least_chars: int = 100) -> DataFrame:
     """``doc_id`` and its ``passages(start, stop, first_doc_id)`` that other places hold as well.
 
-    ``first_doc_id`` is the smallest id among the documents with the passage.
-    Places count characters from 0.  Only documents with such a passage have a
-    row.  Rows without id or text have none; rows that repeat an id count as one
-    document, whose passages are those of all its rows.
+    ``first_doc_id`` is the smallest id among the documents with the passage.  If
+    other documents hold different parts of a passage, each part has a row of its
+    own, which can be shorter than ``least_chars``.  Places count characters from 0.
+    Only documents with such a passage have a row.  Rows without id or text have
+    none; rows that repeat an id count as one document, whose passages are those of
+    all its rows.
     """
     rows = docs.where("doc_id is not null").selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text")
-    chunks = rows.mapInArrow(_chunks, _CHUNK)
+    spans = rows.mapInArrow(_spans(least_chars), _SPAN)
     digest = ["digest_a", "digest_b"]
-    shared = chunks.groupBy(*digest).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last")
-    found = chunks.join(shared.drop("last"), digest).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("start", "stop", "first_doc_id"))).alias("chunks")
-    )
-    passages = F.filter(_passages(F.col("chunks")), lambda p: p["stop"] - p["start"] >= least_chars)
-    return found.select("doc_id", passages.alias("passages")).where(F.size("passages") > 0)
+    shared = spans.groupBy(*digest).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last")
+    found = spans.join(shared.drop("last"), digest).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "first_doc_id")).alias("spans"))
+    return found.mapInArrow(_passages, _PASSAGES)
 
 
 def remove_repeated_passages(docs: DataFrame, least_chars: int = 100) -> DataFrame:
