@@ -62,3 +62,13 @@ def test_places_depend_on_the_text_around_only():
         part = chosen_places(data[cut:-cut], data[cut:-cut] == 32) + cut
         inside = whole[(whole >= cut + REACH) & (whole < len(data) - cut - REACH - 8)]
         assert set(inside) <= set(part) and len(part) <= len(inside) + 2
+
+
+def test_text_without_spaces(spark):
+    rng = random.Random(3)
+    for letters, size in (("的一是不了人我在有他这为之大来以个中上们", 200), ("ABCDEFGHabcdefgh0123456789+/", 300)):
+        text = lambda n: "".join(rng.choices(letters, k=n))
+        passages = [text(size) for _ in range(40)]
+        rows = [(100 * n + k, text(rng.randrange(300)) + p + text(rng.randrange(300)), 0) for n in (0, 1) for k, p in enumerate(passages)]
+        found = lost(spark.createDataFrame(rows, SCHEMA))
+        assert len(found) == 80 and all(found[100 + k] >= 100 for k in range(40))
