@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from tidewater.llm.repeated_passages import REACH, chosen_places, remove_repeated_passages, repeated_passages
+from tidewater.llm.repeated_passages import REACH, WORD, chosen_places, join_spans, remove_repeated_passages, repeated_passages
 
 SCHEMA = "doc_id bigint, text string, start int"
 
@@ -72,3 +72,23 @@ def test_text_without_spaces(spark):
         rows = [(100 * n + k, text(rng.randrange(300)) + p + text(rng.randrange(300)), 0) for n in (0, 1) for k, p in enumerate(passages)]
         found = lost(spark.createDataFrame(rows, SCHEMA))
         assert len(found) == 80 and all(found[100 + k] >= 100 for k in range(40))
+
+
+def test_parts_with_different_holders_make_one_passage(spark):
+    rng = random.Random(5)
+    rows = []
+    for k in range(0, 300, 10):
+        parts = [words(rng, 25) for _ in range(3)]
+        held = [parts[:2], parts[1:], parts]
+        rows += [(k + n, " ".join([words(rng, rng.randrange(1, 60)), *own, words(rng, 30)]), len(" ".join(own))) for n, own in enumerate(held)]
+    found = {r.doc_id: r.passages for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for k, _, size in rows[2::3]:
+        own = found[k]
+        assert {p.first_doc_id for p in own} == {k - 2, k - 1}
+        assert all(a.stop == b.start for a, b in zip(own, own[1:])) and own[-1].stop - own[0].start > size - 2 * (REACH + WORD)
+
+
+def test_each_part_goes_to_its_smallest_holder():
+    start, stop, holder = np.array([0, 30, 60, 300]), np.array([110, 140, 170, 400]), np.array([4, 2, 7, 4])
+    joined = [tuple(p.values()) for p in join_spans(start, stop, holder)]
+    assert joined == [(0, 30, 4), (30, 140, 2), (140, 170, 7), (300, 400, 4)]
