@@ -80,3 +80,22 @@ def test_other_columns_and_empty_table(spark):
     got = replace_personal_data(docs, "k")
     assert got.schema == docs.schema and got.drop("text").collect() == docs.drop("text").collect()
     assert replace_personal_data(docs.limit(0), "k").collect() == []
+
+
+def test_other_written_forms(spark):
+    """All values are made up for the test."""
+    dates = ["25.12.1990", "12/25/1990", "1990-12-25", "1990-12-25T10:00", "4.7.1980", "04/07/1980", "12/5/1980", "7/14/1980"]
+    phones = ["(319) 555-2132", "319-555-2132", "319.555.2132", "1-319-555-2132", "1 (319) 555-2132"]
+    new = [re.fullmatch(r"on (.*), \((.*)\)", t) for t in replaced(spark, [f"on {v}, ({v})" for v in dates + phones])]
+    assert all(m and m[1] == m[2] for m in new) and all(m[1] != v for m, v in zip(new, dates + phones))
+    day_first, month_first, iso, timed, short, padded, _, short_month_first = (m[1] for m in new[: len(dates)])
+    day, month, year = day_first.split(".")
+    assert (month_first, iso, timed) == (f"{month}/{day}/{year}", f"{year}-{month}-{day}", f"{year}-{month}-{day}T10:00")
+    assert [int(n) for n in short.split(".")] == [int(n) for n in padded.split("/")] and not re.search(r"\b0", short)
+    month, day, year = map(int, short_month_first.split("/"))
+    datetime.date(year, month, day)
+    for value, m in zip(phones, new[len(dates) :]):
+        assert re.sub(r"\d", "9", m[1]) == re.sub(r"\d", "9", value)
+        assert re.fullmatch(r"(1[ -])?\(?[2-9]\d\d\)?[ .-][2-9]\d\d[.-]\d{4}", m[1])
+    others = ["13/25/1990", "31/2/1990", "2/30/1990", "119-555-2132", "319-155-2132", "12.25/1990", "1990-12-25-7"]
+    assert replaced(spark, others) == others

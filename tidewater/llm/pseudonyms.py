@@ -12,9 +12,13 @@ different, and nobody gets back without the key.
 | mail address | local part, ``@``, domain with a final name | punctuation |
 | card number | 13 to 19 digits, also in groups, with a right check digit | first digit; the check digit is made right |
 | phone number | ``+``, country code, 7 to 12 further digits | country code |
+| North American phone number | 3-3-4 digits, area and exchange from 200 | a ``1`` before it |
 | network address | four numbers up to 255 | |
 | social security number | 3-2-4 digits with numbers that are issued | |
 | date | a calendar date from 1900 to 2098, year first or last | the order and separators |
+
+Dates with the year last have the day first, or the month if only that gives a date.
+All written forms of a date get the same new date.
 """
 
 from __future__ import annotations
@@ -28,10 +32,11 @@ from tidewater.session import read_table
 KINDS = {
     "mail": r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)",
-    "date": r"(?<![\w/.-])(?:(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
-    r"|(?:0[1-9]|[12]\d|3[01])([./])(?:0[1-9]|1[0-2])\1(?:19|20)\d\d)(?![\w/-])",
+    "date": r"(?<![\w/.-])(?:(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?=[Tt]\d\d|(?![\w/-]))"
+    r"|(?:0?[1-9]|[12]\d|3[01])([./])(?:0?[1-9]|[12]\d|3[01])\1(?:19|20)\d\d(?![\w/-]))",
     "ssn": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
     "phone": r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){1,4}[ .-]?\d{2,4}(?!\w)",
+    "local": r"(?<![\w+.-])(?:1[ .-]|1(?=\())?(?:\([2-9]\d\d\)[ .-]?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?![\w-])",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
 #: Any of the kinds, with the date's separators written out, as groups would shift.
@@ -66,13 +71,17 @@ def permuted(values: Column, bases: Column, key: str, kind: str) -> Column:
     return with_value(F.struct(values.alias("v"), bases.alias("b")), run)
 
 
-def _permuted_text(found: Column, key: str, kind: str, fixed: Column) -> Column:
-    """Permute the digits and letters of a match after its first ``fixed`` characters."""
+def _permuted_text(found: Column, key: str, kind: str, fixed: Column, from_two: Column | None = None) -> Column:
+    """Permute the digits and letters of a match after its first ``fixed`` characters.
+
+    Digits at the places ``from_two`` stay between 2 and 9.
+    """
 
     def as_digit(c: Column, j: Column) -> Column:
         digit, lower, upper = c.between("0", "9"), c.between("a", "z"), c.between("A", "Z")
-        base = F.when(j < fixed, 1).when(digit, 10).when(lower | upper, 26).otherwise(1).cast("bigint")
-        start = F.when(digit, 48).when(lower, 97).otherwise(65).cast("bigint")
+        high = F.lit(False) if from_two is None else F.array_contains(from_two, j)
+        base = F.when(j < fixed, 1).when(high, 8).when(digit, 10).when(lower | upper, 26).otherwise(1).cast("bigint")
+        start = F.when(high, 50).when(digit, 48).when(lower, 97).otherwise(65).cast("bigint")
         return F.struct(c.alias("c"), base.alias("b"), start.alias("s"), F.when(base > 1, F.ascii(c) - start).otherwise(0).cast("bigint").alias("v"))
 
     def render(parts: Column) -> Column:
@@ -98,17 +107,27 @@ def _ip(found: Column, key: str) -> Column:
     return F.array_join(permuted(parts, F.array_repeat(F.lit(256).cast("bigint"), 4), key, "ip").cast("array<string>"), ".")
 
 
+def _local_phone(found: Column, key: str) -> Column:
+    area = F.length(F.regexp_extract(found, r"^(?:1[ .-]|1(?=\())?\(?", 0))
+    return _permuted_text(found, key, "phone", area, F.array(area, F.length(found) - 8))
+
+
 def _date(found: Column, key: str) -> Column:
-    separator = F.substring(found, 3, 1)
-    last = F.concat_ws("-", F.substring(found, 7, 4), F.substring(found, 4, 2), F.substring(found, 1, 2))
+    separator, year = F.substring(found, -5, 1), F.substring(found, -4, 4)
     year_first = F.substring(found, 5, 1) == "-"
+    one, two = (F.regexp_extract(found, r"^(\d\d?)[./](\d\d?)", k) for k in (1, 2))
+    month_first = two.try_cast("int") > 12
+    last = F.when(month_first, F.concat_ws("-", year, one, two)).otherwise(F.concat_ws("-", year, two, one))
     day = F.when(year_first, found).otherwise(last).try_cast("date")
     number = F.date_diff(day, F.lit(_FIRST_DAY).cast("date"))
     digits = F.array(F.floor(number / _DAY_BASE), (number % _DAY_BASE).cast("bigint"))
     moved = permuted(digits, F.array_repeat(F.lit(_DAY_BASE).cast("bigint"), 2), key, "date")
     new = F.date_add(F.lit(_FIRST_DAY).cast("date"), (moved[0] * _DAY_BASE + moved[1]).cast("int"))
+    short = F.length(found) < 10
+    new_day, new_month = (F.when(short, F.date_format(new, p)).otherwise(F.date_format(new, 2 * p)) for p in "dM")
+    first, second = F.when(month_first, new_month).otherwise(new_day), F.when(month_first, new_day).otherwise(new_month)
     text = F.when(year_first, F.date_format(new, "yyyy-MM-dd")).otherwise(
-        F.concat(F.date_format(new, "dd"), separator, F.date_format(new, "MM"), separator, F.date_format(new, "yyyy"))
+        F.concat(first, separator, second, separator, F.date_format(new, "yyyy"))
     )
     return F.when(number.between(0, _DAY_BASE**2 - 1), text)
 
@@ -127,6 +146,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(of("ip"), _ip(found, key))
         .when(of("date"), _date(found, key))
         .when(of("ssn"), _permuted_text(found, key, "ssn", F.lit(1)))
+        .when(of("local"), _local_phone(found, key))
         .when(F.call_function("luhn_check", digits), _card(found, key))
     )
     return F.coalesce(new, found)
