@@ -57,3 +57,15 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, text, "a", 1, "h")] * 5 + [(None, None, None, None, None)], SCHEMA)
     assert sorted(r.kept for r in judge_documents(docs, most_texts=1).collect()) == [False] + [True] * 5
     assert clean_documents(docs, 1).count() == 5 and clean_documents(docs.limit(0)).collect() == []
+
+
+def test_small_and_large_hosts_are_judged_alike(spark):
+    """A tenth of each host's texts share a menu, and a hundredth share a notice."""
+    rows = []
+    for host, size in (("small", 60), ("large", 1200)):
+        for k in range(size):
+            name = "".join(chr(97 + int(c)) for c in str(k))
+            own = " ".join(f"{host}-{name}-{chr(97 + j % 26)}{chr(97 + j // 26)}" for j in range(60))
+            rows.append((len(rows), own + "\nHome | News | About" * (k % 10 == 0) + "\nClosed on Sundays" * (k % 100 == 1), host, k, "h"))
+    texts = {r.doc_id: r.text for r in clean_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert texts == {k: t.replace("\nHome | News | About", "") for k, t, *_ in rows}

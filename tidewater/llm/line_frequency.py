@@ -3,9 +3,11 @@
 Base rules reject a text with under 50 words, or with more than half of its words
 in three-word windows that it repeats.  Then lines are normalised (lower case,
 digits as 0, outer spaces dropped) and hashed, and for each host the distinct
-texts with a line are counted.  Lines found in more than ``most_texts`` go, and a
-document is rejected if that takes more than half of its characters.  Exact
-copies of a text count once, so having copies rejects no text.
+texts with a line are counted.  Lines found in more than ``SHARE`` percent of the
+host's distinct texts go, if that is more than ``most_texts`` texts: in a few texts
+a line can come up by chance.  A document is rejected if that takes more than half
+of its characters.  Exact copies of a text count once, so having copies rejects no
+text.
 
 Everything here is made of DataFrame functions.
 """
@@ -21,6 +23,8 @@ from tidewater.session import materialize, read_table
 _SPACES = " \t\n\x0b\f\r"
 _SYMBOLS = "#*$%&|<>"
 WINDOW = 3
+#: Percent of a host's distinct texts that may share a line.
+SHARE = 5
 
 
 def _blank(text: Column) -> Column:
@@ -83,11 +87,16 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
-def judge_documents(docs: DataFrame, most_texts: int = 50) -> DataFrame:
-    """Base statistics of every row with ``base_failed``, ``kept`` and the hashes of its ``frequent_lines``."""
+def judge_documents(docs: DataFrame, most_texts: int = 5) -> DataFrame:
+    """Base statistics of every row with ``base_failed``, ``kept`` and the hashes of its ``frequent_lines``.
+
+    Up to ``most_texts`` texts may share a line on any host, however small.
+    """
     rows = materialize(text_statistics(docs), "line-frequency")
     lines = rows.select("host", "text_hash", F.explode(F.array_distinct("lines.line")).alias("line"))
-    frequent = lines.distinct().groupBy("host", "line").count().where(F.col("count") > most_texts).select("host", "line")
+    shared = lines.distinct().groupBy("host", "line").count().where(F.col("count") > most_texts)
+    hosts = rows.select("host", "text_hash").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
+    frequent = shared.join(hosts, "host").where(100 * F.col("count") > SHARE * F.col("texts")).select("host", "line")
     found = rows.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*").join(frequent, ["host", "line"])
     lost = found.groupBy("row").agg(F.sum("chars").alias("lost"), F.collect_set("line").alias("frequent_lines"))
     chars = F.aggregate("lines", F.lit(0).cast("bigint"), lambda n, s: n + s["chars"])
@@ -100,7 +109,7 @@ def judge_documents(docs: DataFrame, most_texts: int = 50) -> DataFrame:
     )
 
 
-def clean_documents(docs: DataFrame, most_texts: int = 50) -> DataFrame:
+def clean_documents(docs: DataFrame, most_texts: int = 5) -> DataFrame:
     """The kept rows of ``docs`` without their frequent lines; other columns as they were."""
     verdicts = judge_documents(docs, most_texts).where("kept").select(
         F.col("doc_id").alias("verdict_id"), "text_hash", "host", F.coalesce("frequent_lines", F.array().cast("array<bigint>")).alias("frequent")
