@@ -43,6 +43,14 @@ def test_pages(spark, model):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+def test_head_without_end_tag():
+    # Made up for the test.
+    head = "<html><head><meta charset='utf-8'><title>T</title><style>p{}</style>\n<noscript><div>No script</div></noscript>"
+    texts = lambda html: [b.text for b in page_blocks(html)]
+    for first in ("<p>One", "<div><p>One</div>", "<header><h1>One</h1></header>", "<span>One</span>", "One", "</head><p>One", "<body><p>One"):
+        assert texts(f"{head}{first}<p>Two</p><ul><li>Three</ul></html>") == ["One", "Two", "Three"], first
+
+
 def test_table(spark, sf_small):
     html = {r.page_id: r.html for r in spark.read.parquet(f"{sf_small}/pages.parquet").collect()}
     for r in page_texts(spark, sf_small).collect():

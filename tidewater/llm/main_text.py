@@ -28,8 +28,9 @@ BLOCKS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section select summary table tbody td textarea tfoot th thead tr ul".split()
 )
-#: Elements without content, and elements whose content is never text of the page.
+#: Elements without content, elements that can stand in a head, and elements whose content is never text of the page.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 HIDDEN = frozenset("head iframe noscript script style svg template title".split())
 #: An element that begins closes these, up to the list or table around it.
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"},
@@ -66,11 +67,18 @@ class _Blocks(HTMLParser):
             self._links -= tag == "a"
         del self._open[k:]
 
+    def _end_head(self) -> None:
+        """End an open head at the first thing that can't stand in it, as its end tag may be left out."""
+        if self._hidden == 1 and self._open[-1][0] == "head":
+            self._close(len(self._open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._parts.append(" ")
         if tag == "body" and self._hidden:  # an unclosed head ends here
             self._close(1)
+        elif tag not in HEAD:
+            self._end_head()
         if tag in BLOCKS:
             self.end_block()
             for k in range(len(self._open) - 1, 0, -1):
@@ -98,6 +106,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self._hidden and data.strip():
+            self._end_head()
         if not self._hidden:
             self._parts.append(data)
             self._linked += len(data) * (self._links > 0)
