@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import materialize, read_table
@@ -35,10 +35,15 @@ def scaled_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     """``(vec_id, v)`` with ``v`` the whole numbers ``floor(scale * component)``.
 
     Rows without id, without components, or with a null or non-finite component
-    don't take part, nor do those whose numbers don't fit in 31 bits.
+    don't take part.  A number that doesn't fit in a long is an error.
     """
-    parts = F.transform(F.col("embedding"), lambda x: F.floor(x.cast("double") * scale))
-    fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < 2.0**31))
+
+    def whole(x: Column) -> Column:
+        number = x.cast("double") * scale
+        return F.when(F.abs(number) < 2.0**63, F.floor(number)).otherwise(F.raise_error(F.lit("a scaled component doesn't fit in a long")))
+
+    parts = F.transform(F.col("embedding"), whole)
+    fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & F.coalesce(fine, F.lit(False))
     return vectors.where(usable).select(F.col("vec_id").cast("bigint"), parts.cast("array<bigint>").alias("v"))
 
@@ -75,7 +80,8 @@ def partial_scores(queries: np.ndarray, vectors: np.ndarray) -> list[np.ndarray]
     """Exact inner products for each range of components."""
     ranges = np.array_split(np.arange(queries.shape[1]), LISTS)
     bound = queries.shape[1] * float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0))
-    kind = np.float64 if bound < 2**53 else np.int64  # sums of whole numbers below 2**53 are exact
+    # Sums of whole numbers below 2**53 are exact; those that a long may not hold are added up as Python's own.
+    kind = np.float64 if bound < 2**53 else np.int64 if LISTS * bound < 2**62 else object
     a, b = queries.astype(kind), vectors.astype(kind)
     return [a[:, r] @ b[:, r].T for r in ranges]
 
@@ -96,6 +102,8 @@ def _search(find: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                     parts = partial_scores(q, v)
                     for k, query_id in enumerate(query_ids):
                         places, scores = find([p[k] for p in parts], ids != query_id, rows, k)
+                        if scores.dtype == object and any(abs(s) >= 2**63 for s in scores):
+                            raise OverflowError(f"a score of query {query_id} doesn't fit in a long")
                         columns = [np.full(len(places), query_id), ids[places], scores.astype(np.int64)]
                         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
@@ -145,7 +153,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     gathered = best_first(in_cells(queries, gather))
     # With fewer than k others there is no k-th score, and everything is enough.
     cutoffs = gathered.select(F.col("query_id").alias("vec_id"), F.when(F.size("best") == k, -F.element_at("best", -1)["s"]).alias("cutoff"))
-    sent = queries.join(cutoffs, "vec_id", "left").select("vec_id", "v", F.coalesce("cutoff", F.lit(-(2**62))).alias("cutoff"))
+    sent = queries.join(cutoffs, "vec_id", "left").select("vec_id", "v", F.coalesce("cutoff", F.lit(-(2**63 - 1))).alias("cutoff"))
     found = best_first(in_cells(materialize(sent, "search-cutoffs"), collect))
     return found.select("query_id", F.posexplode("best").alias("rank", "m")).select(
         "query_id", (F.col("rank") + 1).alias("rank"), "m.vec_id", (-F.col("m.s")).alias("score")
