@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "kv_records", "user_dump", "posts", "lexicon", "persons", "follows",
-    "songs", "song_tags", "tag_dictionary",
+    "songs", "song_tags", "tag_dictionary", "person_posts",
 ]
 
 
@@ -31,12 +31,12 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
         return tuple(sorted((_norm(k), _norm(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
     return value
 
 

@@ -5,7 +5,7 @@ from tidewater.functions.xml import decode_xml_text
 from tidewater.plans import users
 from tidewater.sinks.cells import user_cells
 from tidewater.sources import user_dump
-from tidewater.operators.topk import top_k_distinct_keys
+from tidewater.operators.topk import top_k_distinct_keys, top_k_per_group
 
 from .oracle import assert_matches_sql
 
@@ -165,3 +165,17 @@ def test_top_k_distinct_keys_stored_candidates(spark):
     want = sorted(best.items(), key=lambda x: (-x[1], x[0]))[:7]
     got = [tuple(r) for r in top_k_distinct_keys(df, "id", "reputation", 7).collect()]
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_top_users_by_location_match_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_matches_sql(users.top_users_by_location(spark, tables), users.TOP_USERS_BY_LOCATION_SQL, tables)
+
+
+def test_top_k_per_group_is_cut_before_the_shuffle(spark):
+    rows = spark.createDataFrame([("a", k) for k in range(50)] + [("b", 1), ("b", 1)], "g string, x int")
+    best = top_k_per_group(rows, ["g"], [F.col("x").desc()], 3)
+    assert sorted(map(tuple, best.collect())) == [("a", 47, 3), ("a", 48, 2), ("a", 49, 1), ("b", 1, 1), ("b", 1, 2)]
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Final") < plan.index("Exchange") < plan.index("Partial")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -57,3 +57,13 @@ def top_k_distinct_scores(df: DataFrame, score: str, pick: str, k: int) -> DataF
         .select("row.*")
     )
     return per_score.orderBy(F.col(score).desc()).limit(k)
+
+
+def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int, position: str = "position") -> DataFrame:
+    """The first ``k`` rows of each group under ``order``, numbered from 1 in ``position``.
+
+    Spark keeps only the best ``k`` rows of a group in each task before it shuffles
+    (a partial ``WindowGroupLimit``), so a group with most of the rows fills no task.
+    """
+    ranked = df.withColumn(position, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    return ranked.where(F.col(position) <= k)

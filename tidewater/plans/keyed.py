@@ -22,6 +22,7 @@ from tidewater.streaming import runner
 from tidewater.streaming.sources import keyed_record_stream
 from tidewater.streaming.running import running_values
 from tidewater.streaming.upsert import AppendTable, KeyedUpsertTable
+from tidewater.streaming.windows import WindowTotals
 
 TOPIC = "avg"
 RECORD_ID = ["topic", "partition", "offset"]
@@ -239,6 +240,26 @@ def keyed_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_keyed_upsert(spark, record_stream(spark, tables_dir), run_dir(spark, "keyed_upsert_latest"))
 
 
+def run_windowed_averages(
+    spark: SparkSession, stream: DataFrame, work: str, width: str = "1 hour", delay: str = "2 hours", interval: str | None = None
+) -> DataFrame:
+    """Average and count per key and window of ``produced_at``.
+
+    Totals of a window leave the state when the watermark, ``delay`` behind the latest
+    record, has passed its end.  Records that arrive later still correct the result.
+    """
+    table = WindowTotals(f"{work}/windows", width, delay)
+    table.create_if_absent(spark)
+    records = usable(stream).select("key", F.col("produced_at").alias("at"), F.col("number").alias("value"))
+    runner.run(records, table.write_batch, f"{work}/checkpoint", "append", interval)
+    return table.averages(spark).select("key", "window_start", "n", "avg")
+
+
+def windowed_key_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average value per key and UTC hour in which the records were produced."""
+    return run_windowed_averages(spark, record_stream(spark, tables_dir), run_dir(spark, "windowed_key_averages"))
+
+
 # The results stated in SQL (DuckDB dialect) over ``kv_records``.
 
 _NUMBERED_SQL = r"""
@@ -305,3 +326,8 @@ SELECT key, value, seq FROM (
   FROM kv_records WHERE topic = 'avg' AND key IS NOT NULL) t
 WHERE rn = 1
 """
+
+WINDOWED_KEY_AVERAGES_SQL = _NUMBERED_SQL + """
+SELECT key, date_trunc('hour', produced_at) AS window_start, count(*) AS n, avg(number) AS avg
+FROM usable GROUP BY ALL
+"""

@@ -13,8 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType, BooleanType
@@ -23,13 +23,16 @@ from tidewater.functions.text import (
     PANDEMIC_TERMS, TOKEN_PATTERN, first_sentence, matched_terms, mentions_any,
     sentiment_label, tokens,
 )
-from tidewater.session import read_table, run_dir
+from tidewater.session import materialize, read_table, run_dir
 from tidewater.streaming import runner
 from tidewater.streaming.sources import post_stream
 from tidewater.streaming.running import running_values
 from tidewater.streaming.upsert import AppendTable, KeyedUpsertTable
 
 ENGLISH = "en"
+#: Setting that names the folder of the stored sentiment model.
+MODEL_FOLDER = "tidewater.sentiment.model"
+TEST_SHARE = 5
 
 
 def table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,19 +102,27 @@ def post_sentiment_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return each_copy(sentence_classes(posts, _lexicon(spark, tables_dir))).select("post_id", "class")
 
 
-def train_sentiment_model(labelled: DataFrame, features: int = 1 << 18) -> PipelineModel:
-    """A text classifier for the five classes: tokens, hashed term counts, multinomial naive Bayes.
+def train_sentiment_model(labelled: DataFrame, features: int = 1 << 16) -> PipelineModel:
+    """A text classifier for the five classes: tokens, hashed term counts, linear regression.
 
-    ``labelled`` has ``sentence`` (text) and ``label`` (0-4 as double).
+    ``labelled`` has ``sentence`` (text) and ``label`` (0-4 as double).  As the classes are
+    ordered, each term raises or lowers the class, and the nearest class is the prediction.
     """
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="sentence", outputCol="words", pattern=TOKEN_PATTERN, gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=features),
-        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
+        LinearRegression(featuresCol="features", labelCol="label", predictionCol="score", regParam=0.01, maxIter=60, solver="l-bfgs"),
+        SQLTransformer(statement="SELECT *, least(greatest(round(score), 0.0), 4.0) AS prediction FROM __THIS__"),
     ])
     return pipeline.fit(labelled)
 
 
+def labelled_sentences(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``post_id, sentence, label`` of each post that has a class, copies counting once."""
+    classes = sentence_classes(posts, lexicon).where(F.col("class").isNotNull())
+    return classes.select("post_id", "sentence", F.col("class").cast("double").alias("label"))
+
+
 def classify_with_model(posts: DataFrame, model: PipelineModel) -> DataFrame:
     """Apply a trained text model to each post's first sentence: ``(post_id, class)``.
 
@@ -127,17 +138,33 @@ def classify_with_model(posts: DataFrame, model: PipelineModel) -> DataFrame:
 def post_sentiment_model(spark: SparkSession, tables_dir: str, model: PipelineModel | None = None) -> DataFrame:
     """Classify every post's first sentence with a trained text model.
 
-    ``model`` is any pipeline with a ``sentence`` input and a ``prediction``, such
-    as one saved earlier and loaded with ``PipelineModel.load``.  Without one, a
-    model is trained on the lexicon classes of the posts.
+    ``model`` is any pipeline with a ``sentence`` input and a ``prediction``.  By default it is
+    loaded from the folder that the setting ``tidewater.sentiment.model`` names, where
+    :func:`job_sentiment_model` stored it.  Without either, one is trained on all posts.
     """
     posts = _posts(spark, tables_dir).select("post_id", "text")
+    folder = spark.conf.get(MODEL_FOLDER, None)
+    if model is None and folder:
+        model = PipelineModel.load(folder)
     if model is None:
-        scored = sentence_classes(posts, _lexicon(spark, tables_dir)).where(F.col("class").isNotNull())
-        model = train_sentiment_model(scored.select("sentence", F.col("class").cast("double").alias("label")))
+        model = train_sentiment_model(labelled_sentences(posts, _lexicon(spark, tables_dir)))
     return classify_with_model(posts, model)
 
 
+def job_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a sentiment model, store it, load it again and score posts it hasn't seen.
+
+    Every fifth post id is kept for this test.  The model is stored in the folder that the setting
+    ``tidewater.sentiment.model`` names, replacing the one there, or else in a folder of this run.
+    """
+    labelled = materialize(labelled_sentences(_posts(spark, tables_dir).select("post_id", "text"), _lexicon(spark, tables_dir)), "labelled")
+    is_test = F.col("post_id") % TEST_SHARE == 0
+    folder = spark.conf.get(MODEL_FOLDER, None) or f"{run_dir(spark, 'job_sentiment_model')}/model"
+    train_sentiment_model(labelled.where(~is_test)).write().overwrite().save(folder)
+    scored = PipelineModel.load(folder).transform(labelled.where(is_test))
+    return scored.select("post_id", F.col("label").cast("int"), F.col("prediction").cast("int").alias("predicted"))
+
+
 # ---------------------------------------------------------------- streaming jobs
 #
 # Each ``run_`` function takes any stream with the columns of ``posts`` and a folder ``work`` for

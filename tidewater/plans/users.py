@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewater.operators.topk import top_k_distinct_keys, top_k_distinct_scores
+from tidewater.operators.topk import top_k_distinct_keys, top_k_distinct_scores, top_k_per_group
 from tidewater.session import read_table, run_dir
 from tidewater.sinks.cells import user_cells, users_from_cells
 from tidewater.sinks.tables import write_and_read, write_quarantine
@@ -61,6 +62,17 @@ def decode_user_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_dump.decoded_text(_lines(spark, tables_dir))
 
 
+def top_users_by_location(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """The k users with the highest reputation in each location, as the users wrote it.
+
+    A user counts once for each location, with the highest reputation found there.
+    """
+    users = user_dump.located_users(_lines(spark, tables_dir))
+    best = users.groupBy("location", "id").agg(F.max("reputation").alias("reputation"))
+    ranked = top_k_per_group(best, ["location"], [F.col("reputation").desc(), F.col("id").asc()], k)
+    return ranked.select("location", "position", "id", "reputation")
+
+
 # The results of the jobs above stated in SQL (DuckDB dialect).  Each
 # reads the ``user_dump`` table and shares the line classification below.
 
@@ -158,3 +170,12 @@ SELECT id, {_decoded('DisplayName')} AS display_name, {_decoded('Location')} AS
        {_decoded('AboutMe')} AS about_me
 FROM valid
 """
+
+TOP_USERS_BY_LOCATION_SQL = _CLASSIFIED_LINES_SQL + """
+, located AS (
+  SELECT v[len(n) - list_position(list_reverse(n), 'Location') + 1] AS location, id, max(reputation) AS reputation
+  FROM valid GROUP BY ALL
+)
+SELECT location, CAST(row_number() OVER (PARTITION BY location ORDER BY reputation DESC, id) AS INTEGER) AS position, id, reputation
+FROM located WHERE location <> '' QUALIFY position <= 10
+"""

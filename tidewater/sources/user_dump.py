@@ -73,6 +73,12 @@ def id_and_reputation(lines: DataFrame, line: str = "line") -> DataFrame:
     return classify_lines(lines, line).where(F.col("reason").isNull()).select("id", "reputation")
 
 
+def located_users(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``location, id, reputation`` of valid users whose location is given; it stays XML-escaped."""
+    users = classify_lines(lines, line).where(F.col("reason").isNull())
+    return users.select(attribute("Location").alias("location"), "id", "reputation").where(F.col("location") != "")
+
+
 def decoded_text(lines: DataFrame, line: str = "line") -> DataFrame:
     """Display name, location and about-me of valid users with XML escapes decoded."""
     return (
