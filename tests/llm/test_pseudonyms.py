@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm.pseudonyms import permuted, replace_personal_data
+from tidewater.llm.pseudonyms import permuted, replace_personal_data, session_key
 
 # All values here are made up for the test.
 VALUES = {
@@ -69,7 +69,7 @@ def test_permutation_reaches_every_value_once(spark, bases):
         digits.append(F.floor(F.col("id") / n) % b)
         n *= b
     values = spark.range(n).select(F.array(*[d.cast("bigint") for d in digits]).alias("v"))
-    out = values.select(permuted(F.col("v"), F.array(*[F.lit(b).cast("bigint") for b in bases]), "k", "t").alias("p"))
+    out = values.select(permuted(F.col("v"), F.array(*[F.lit(b).cast("bigint") for b in bases]), F.lit("k"), "t").alias("p"))
     found = {tuple(r.p) for r in out.collect()}
     assert len(found) == n and all(0 <= x < b for p in found for x, b in zip(p, bases))
 
@@ -99,3 +99,32 @@ def test_other_written_forms(spark):
         assert re.fullmatch(r"(1[ -])?\(?[2-9]\d\d\)?[ .-][2-9]\d\d[.-]\d{4}", m[1])
     others = ["13/25/1990", "31/2/1990", "2/30/1990", "119-555-2132", "319-155-2132", "12.25/1990", "1990-12-25-7"]
     assert replaced(spark, others) == others
+
+
+def test_written_forms_of_a_number_stay_linked(spark):
+    """All values are made up for the test."""
+    groups = [
+        ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"],
+        ["319-555-2132", "(319) 555-2132", "+1 (319) 555-2132", "1-319-555-2132", "+13195552132"],
+        ["+442071838750", "+44 20 7183 8750", "+44 (20) 7183-8750"],
+    ]
+    for group in groups:
+        new = replaced(spark, [f"at {v}." for v in group])
+        digits = {re.sub(r"\D", "", t)[-10 if "555" in group[0] else 0 :] for t in new}
+        assert len(digits) == 1 and digits != {re.sub(r"\D", "", group[0])}
+        assert [re.sub(r"\d", "9", t) for t in new] == [re.sub(r"\d", "9", f"at {v}.") for v in group]
+
+
+def test_new_social_security_numbers_are_valid_and_differ(spark):
+    """All values are made up for the test."""
+    own = [f"{area:03d}-{group:02d}-{serial:04d}" for area in (1, 665, 667, 899) for group in (1, 99) for serial in range(1, 300)]
+    new = replaced(spark, own)
+    assert len(set(new)) == len(own)
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", t) for t in new)
+
+
+def test_key_is_random_and_not_in_the_plan(spark, capsys):
+    assert session_key(spark) != session_key(spark)
+    docs = spark.createDataFrame([(1, "10.0.0.1")], "doc_id bigint, text string")
+    replace_personal_data(docs, "very secret").explain("extended")
+    assert "very secret" not in capsys.readouterr().out

@@ -3,12 +3,14 @@
 The transducer is compiled from a model's vocabulary and composed with each
 input in three layers: the normaliser maps a space to its marker and puts one
 marker before the text, the pieces read one or more characters, and byte
-fallback spells any other character as UTF-8 bytes.
-
-In a vocabulary built by merging pairs, a segmentation is right if merging turns
-every two neighbouring pieces, joined, into just these two again.  An arc from
-one piece to the next therefore weighs nothing if that holds, and infinity if
-not (compare Berglund and van der Merwe, "Formalizing BPE tokenization", 2023).
+fallback spells any other character as UTF-8 bytes.  An Aho-Corasick automaton of
+all pieces gives the arcs for an input.
+
+In a vocabulary built by merging pairs, a segmentation is right if merging would
+leave the border between every two neighbouring pieces alone.  An arc from one
+piece to the next therefore weighs nothing if that holds, and infinity if not
+(compare Berglund and van der Merwe, "Formalizing BPE tokenization", 2023).  It
+follows from the merges that made the two pieces, taken back from the last one on.
 The shortest path in the tropical semiring is then the encoding, and it is the
 only one of finite weight.
 
@@ -19,9 +21,11 @@ own, and the paths of recent ones are kept for the next texts.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -30,8 +34,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.session import read_table
 
 MARKER = "▁"
-#: Parts (and pairs of pieces) that each Python worker remembers, and the longest such part.
-_KEPT_PARTS, _KEPT_LENGTH = 400_000, 48
+#: Parts (and pairs of pieces) that each Python worker remembers, besides as many older parts, and the longest such part.
+_KEPT_PARTS, _KEPT_LENGTH = 250_000, 48
+
+#: Texts that a model of another kind encodes differently: repeated spaces, wide and composed letters, rare words.
+_PROBES = ["  two  spaces ", "Ａ① ﬁ", "e\u0301 \u00e9", "unfathomable antidisestablishmentarianism", "line\nbreak\ttab"]
 
 
 class PieceTransducer:
@@ -46,56 +53,94 @@ class PieceTransducer:
         plain = [k for k in size if k not in special and not reader.is_byte(k)]
         self._ids = {names[k]: k for k in plain}
         self._scores = {names[k]: reader.get_score(k) for k in plain}
-        self._longest = max(map(len, self._ids), default=1)
+        self._names, self._characters = names, {name for name in self._ids if len(name) == 1}
+        self._arcs = ahocorasick.Automaton()
+        for name, k in self._ids.items():
+            self._arcs.add_word(name, (k, len(name)))
+        self._arcs.make_automaton()
+        self._halves: dict[str, tuple[str, str]] = {}
         self._output = [b""] * len(names)
         for k in plain:
             self._output[k] = names[k].replace(MARKER, " ").encode()
         for value, k in self._bytes.items():
             self._output[k] = bytes([value])
-        self._neighbours: dict[tuple[str, str], bool] = {}
+        self._neighbours: dict[int, bool] = {}
         self._paths: dict[str, bytes] = {}
-
-    def _merged(self, text: str) -> list[str]:
-        """Merge characters pair by pair, the best-scored piece first; used to weigh arcs."""
-        parts = list(text)
-        while len(parts) > 1:
-            pairs = [self._scores.get(a + b) for a, b in zip(parts, parts[1:])]
-            best = max((s for s in pairs if s is not None), default=None)
-            if best is None:
-                break
-            k = pairs.index(best)
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-        return parts
+        self._older: dict[str, bytes] = {}
+        for text in _PROBES:
+            if self.encode(text) != array("i", reader.encode(text)).tobytes():
+                raise ValueError("this model rewrites texts or isn't built by merging pairs, which isn't supported")
+
+    def _made_from(self, piece: str) -> tuple[str, str]:
+        """The two pieces that the last merge within ``piece`` joins."""
+        found = self._halves.get(piece)
+        if found is None:
+            parts = list(piece)
+            while len(parts) > 2:
+                pairs = [self._scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+                k = pairs.index(max(pairs))
+                parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            found = self._halves[piece] = parts[0], parts[1]
+        return found
 
     def _may_follow(self, left: str, right: str) -> bool:
-        known = self._neighbours.get((left, right))
-        if known is None:
-            if len(self._neighbours) >= _KEPT_PARTS:
-                self._neighbours.clear()
-            known = self._neighbours[left, right] = self._merged(left + right) == [left, right]
-        return known
+        """Whether merging leaves the border between two pieces alone.
+
+        Merges go from the highest score to the lowest, equal ones from left to right.  So the
+        merges of both pieces are taken back from the last one on.  If what then stands at the border
+        makes a piece that would have come before the merge just taken back, the border falls.
+        """
+        scores, a, b = self._scores, left, right
+        # The merge taken back last, and whether it stood to the left of the border.
+        last, was_left = -np.inf, False
+        while True:
+            joined = scores.get(a + b)
+            if joined is not None and (joined > last or (joined == last and not was_left)):
+                return False
+            if len(a) == 1 and len(b) == 1:
+                return True
+            of_a, of_b = (scores[x] if len(x) > 1 else np.inf for x in (a, b))
+            if of_a < of_b:
+                last, was_left, a = of_a, True, self._made_from(a)[1]
+            else:
+                last, was_left, b = of_b, False, self._made_from(b)[0]
 
-    def _spell(self, piece: str) -> list[int]:
-        found = self._ids.get(piece)
-        return [found] if found is not None else [self._bytes[b] for b in piece.encode()]
+    def _spell(self, character: str) -> list[int]:
+        return [self._bytes[b] for b in character.encode()]
 
     def _path(self, part: str) -> bytes:
         """Piece ids on the shortest path through one part, as 32-bit integers."""
-        ids, end = self._ids, len(part)
-        last: list[str | None] = [""] + [None] * end
-        for to in range(1, end + 1):
-            for start in range(max(0, to - self._longest), to):
-                left, piece = last[start], part[start:to]
-                if left is None or (piece not in ids and to - start > 1):
+        neighbours, size = self._neighbours, len(self._names)
+        # The last piece on the path of weight 0 to each place; -1 where none goes before or a character is spelt.
+        last: list[int | None] = [-1] + [None] * len(part)
+        if not self._characters.issuperset(part):
+            for to, character in enumerate(part, 1):
+                if character not in self._characters:
+                    last[to] = -1
+        for end, (piece, length) in self._arcs.iter(part):
+            if last[end + 1] is not None:
+                continue
+            left = last[end + 1 - length]
+            if left >= 0:
+                free = neighbours.get(left * size + piece)
+                if free is None:
+                    if len(neighbours) >= _KEPT_PARTS:
+                        neighbours.clear()
+                    free = neighbours[left * size + piece] = self._may_follow(self._names[left], self._names[piece])
+                if not free:
                     continue
-                if not left or self._may_follow(left, piece):
-                    last[to] = piece
-                    break
-        pieces = []
-        while end:
-            pieces.append(last[end])
-            end -= len(last[end])
-        return np.array([k for piece in reversed(pieces) for k in self._spell(piece)], dtype=np.int32).tobytes()
+            last[end + 1] = piece
+        ids, at = [], len(part)
+        while at:
+            piece = last[at]
+            if piece < 0:
+                ids.extend(reversed(self._spell(part[at - 1])))
+                at -= 1
+            else:
+                ids.append(piece)
+                at -= len(self._names[piece])
+        ids.reverse()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Piece ids of a whole text, as 32-bit integers; an empty text has none."""
@@ -114,10 +159,12 @@ class PieceTransducer:
         for part in parts:
             path = paths.get(part)
             if path is None:
-                path = self._path(part)
+                path = self._older.get(part) or self._path(part)
                 if len(part) <= _KEPT_LENGTH:
                     if len(paths) >= _KEPT_PARTS:
-                        paths.clear()
+                        # Parts in use come back from the older ones; the others go with the next change.
+                        self._older, self._paths = paths, {}
+                        paths = self._paths
                     paths[part] = path
             out.append(path)
         return b"".join(out)
