@@ -35,7 +35,7 @@ from tidewater.session import read_table
 
 MARKER = "▁"
 #: Parts (and pairs of pieces) that each Python worker remembers, besides as many older parts, and the longest such part.
-_KEPT_PARTS, _KEPT_LENGTH = 250_000, 48
+_KEPT_PARTS, _KEPT_LENGTH = 120_000, 48
 
 #: Texts that a model of another kind encodes differently: repeated spaces, wide and composed letters, rare words.
 _PROBES = ["  two  spaces ", "Ａ① ﬁ", "e\u0301 \u00e9", "unfathomable antidisestablishmentarianism", "line\nbreak\ttab"]
