@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from tidewater.llm.main_text import _chances, extract_main_text, page_blocks, page_texts, train_chain
+from tidewater.llm.main_text import _chances, article_model, extract_main_text, page_blocks, page_texts
 from tidewater.llm.page_layouts import labelled_pages
 
 # Made up for the test.
@@ -24,7 +24,7 @@ PAGES = {
 
 @pytest.fixture(scope="module")
 def model():
-    return train_chain(labelled_pages(600))
+    return article_model()
 
 
 def test_unseen_layouts(model):
@@ -43,6 +43,31 @@ def test_pages(spark, model):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+MARKS = ["", ' class="page"', ' class="container"', ' class="prose"', ' class="col2"', ' class="td-wrap"', ' class="mw-parser-output"', ' id="primary"',
+         ' class="article"', ' class="text"']
+
+
+@pytest.mark.parametrize("frame", ["{}", "<div><div class='inner'>{}</div></div>", "<div class='row'>{}<div class='sidebar'><p>Read this one too.</p></div></div>"])
+def test_articles_in_plain_containers(model, frame):
+    """Pages made up for the test, in the style of common site software."""
+    paragraphs = ["The river rose for three days before the bridge was closed to all traffic.", "Nobody was hurt, the council said.",
+                  "Repairs will take until spring, and a ferry runs every hour until then, free of charge for people who live nearby."]
+    for mark in MARKS:
+        article = f"<div{mark}><h1>High water</h1>{''.join(f'<p>{p}</p>' for p in paragraphs)}</div>"
+        page = ("<html><head><title>T</title></head><body><ul class='menu'><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul>"
+                + frame.format(article) + "<div class='footer'><p>All rights reserved.</p></div></body></html>")
+        blocks = page_blocks(page)
+        assert [blocks[k].text for k in model.article_blocks(blocks)] == ["High water", *paragraphs], mark
+
+
+def test_empty_table_and_long_page(spark, model):
+    schema = "page_id bigint, url string, html string"
+    assert extract_main_text(spark.createDataFrame([], schema), model).collect() == []
+    long = "A long text goes on and on. " * 20_000
+    got = extract_main_text(spark.createDataFrame([(1, "u", f"<article><p>{long}</p></article>")], schema), model).first()
+    assert got.text == long.strip() and got.n_chars == len(long) - 1
+
+
 def test_head_without_end_tag():
     # Made up for the test.
     head = "<html><head><meta charset='utf-8'><title>T</title><style>p{}</style>\n<noscript><div>No script</div></noscript>"

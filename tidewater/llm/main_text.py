@@ -181,7 +181,7 @@ def _chances(scores: np.ndarray, start: float, pairs: np.ndarray) -> tuple[np.nd
     return np.exp(ahead[:, 1] + behind[:, 1] - total), both
 
 
-def train_chain(pages: list[tuple[str, list[int]]], epochs: int = 4, rate: float = 0.2, decay: float = 1e-4) -> ChainModel:
+def train_chain(pages: list[tuple[str, list[int]]], epochs: int = 6, rate: float = 0.3, decay: float = 1e-4) -> ChainModel:
     """Fit the field to ``(html, labels)`` pages by stochastic gradient ascent on the log likelihood."""
     ready = []
     for html, labels in pages:
@@ -226,6 +226,11 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     return rows.mapInArrow(run, "page_id bigint, url string, text string, n_chars bigint")
 
 
+def article_model() -> ChainModel:
+    """The field trained on made-up layouts of many kinds."""
+    return train_chain(labelled_pages(1200))
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page in ``pages``."""
-    return extract_main_text(read_table(spark, tables_dir, "pages"), train_chain(labelled_pages(600)))
+    return extract_main_text(read_table(spark, tables_dir, "pages"), article_model())

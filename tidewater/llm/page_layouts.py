@@ -6,6 +6,8 @@ import random
 
 #: Class names that sites give to the parts of a page.
 ARTICLE_NAMES = ["article", "content", "post", "entry", "story", "main", "body", "text"]
+#: Class names of frames, which hold articles and other parts alike.
+FRAME_NAMES = ["page", "container", "wrap", "wrapper", "row", "col", "inner", "site", "primary", "left", "center"]
 OTHER_NAMES = {
     "menu": ["nav", "menu", "navbar", "breadcrumb", "toc"],
     "header": ["header", "masthead", "top", "logo", "branding"],
@@ -67,10 +69,28 @@ class _Page:
                 parts.append("<ul>" + "".join(self.block("li", self.sentence(1, 20), True) for _ in range(rng.randint(1, 5))) + "</ul>")
             else:
                 parts.append(self.other(rng.choice(["advert", "share", "form", "notice", "sidebar", "comments"])))
-        tag = rng.choice(["article", "article", "main", "div", "section"])
-        mark = "" if tag in ("article", "main") and rng.random() < 0.6 else f' class="{rng.choice(ARTICLE_NAMES)}"'
+        tag = rng.choice(["article", "article", "main", "div", "div", "div", "section"])
+        if tag in ("article", "main") and rng.random() < 0.6:
+            mark = ""
+        elif tag == "div" and rng.random() < 0.7:
+            mark = self.plain_mark()
+        else:
+            mark = f' class="{rng.choice(ARTICLE_NAMES)}"'
         return f"<{tag}{mark}>{''.join(parts)}</{tag}>"
 
+    def plain_mark(self) -> str:
+        """No name, or one that says nothing about the part: a word for a frame, or a made-up one."""
+        name = self.rng.choice(["", "", self.words(1, 1), self.words(1, 1), self.rng.choice(FRAME_NAMES)])
+        return name and f' {self.rng.choice(["class", "id"])}="{name}"'
+
+    def framed(self, parts: list[str]) -> str:
+        """The parts in order, some neighbours in frames that say nothing about them."""
+        for _ in range(self.rng.randint(0, 3)):
+            first = self.rng.randrange(len(parts))
+            last = self.rng.randint(first + 1, len(parts))
+            parts = [*parts[:first], f"<div{self.plain_mark()}>{''.join(parts[first:last])}</div>", *parts[last:]]
+        return "".join(parts)
+
 
 def labelled_pages(n: int, seed: int = 3) -> list[tuple[str, list[int]]]:
     """``n`` pages with the label of each block of text: 1 for the article, 0 for the rest."""
@@ -81,5 +101,5 @@ def labelled_pages(n: int, seed: int = 3) -> list[tuple[str, list[int]]]:
         before = rng.choices(["menu", "header", "notice", "advert", "form"], k=rng.randint(0, 4))
         after = rng.choices(["comments", "sidebar", "advert", "form", "footer", "notice"], k=rng.randint(0, 4))
         parts = [page.other(k) for k in before] + [page.article()] + [page.other(k) for k in after]
-        pages.append((f"<html><head><title>{page.words(1, 9)}</title></head><body>{''.join(parts)}</body></html>", page.labels))
+        pages.append((f"<html><head><title>{page.words(1, 9)}</title></head><body>{page.framed(parts)}</body></html>", page.labels))
     return pages
