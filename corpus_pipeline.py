@@ -3,6 +3,11 @@
 Each stage takes the documents that the one before kept and returns those it
 keeps, with the same columns; the last one returns piece ids.  ``run`` stores
 every stage as Parquet, so a lost executor or a failed stage costs one stage.
+
+Null and empty texts are neither toxic nor near-duplicates of anything, hold no
+personal data and have no pieces.  Of rows that repeat a ``doc_id`` one stays.  Texts
+are taken whole, however long.  Extra columns pass through all stages but the last,
+whatever their names.  An empty table stays empty.
 """
 
 from __future__ import annotations
