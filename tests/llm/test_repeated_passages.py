@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+from os.path import commonprefix
 
 import numpy as np
 
-from tidewater.llm.repeated_passages import REACH, WORD, chosen_places, join_spans, remove_repeated_passages, repeated_passages
+from tidewater.llm.repeated_passages import GEAR, GEAR_BYTES, REACH, cuts, gear_hashes, join_spans, remove_repeated_passages, repeated_passages
 
 SCHEMA = "doc_id bigint, text string, start int"
 
@@ -51,17 +52,47 @@ def test_two_documents_at_many_offsets(spark):
     rows = [(1000 * n + k, f"{words(rng, rng.randrange(90))} {p} {words(rng, rng.randrange(90))}", 0) for n in (0, 1) for k, p in enumerate(passages)]
     found = lost(spark.createDataFrame(rows, SCHEMA))
     assert set(found) == {k for k, *_ in rows}
-    assert all(found[k] == 0 and 100 <= found[1000 + k] <= len(p) + 2 for k, p in enumerate(passages))
+    texts = {k: t for k, t, _ in rows}
+    for k, p in enumerate(passages):
+        (before, after), (other_before, other_after) = texts[k].split(p), texts[1000 + k].split(p)
+        around = len(commonprefix([before[::-1], other_before[::-1]])) + len(commonprefix([after, other_after]))
+        assert found[k] == 0 and 100 <= found[1000 + k] <= len(p) + around
+
+
+def test_gear_hash_rolls():
+    data = np.frombuffer(words(random.Random(6), 40).encode(), dtype=np.uint8)
+    value, rolled = 0, []
+    for byte in data.tolist():
+        value = (2 * value + int(GEAR[byte])) % 2**16
+        rolled.append(value)
+    assert gear_hashes(data).tolist() == rolled
 
 
-def test_places_depend_on_the_text_around_only():
+def test_cuts_depend_on_the_text_around_only():
     data = np.frombuffer(words(random.Random(1), 500).encode(), dtype=np.uint8)
-    whole = chosen_places(data, data == 32)
-    assert np.diff(whole).max() <= REACH
+    whole = cuts(data)
+    assert np.diff(whole)[1:-1].max() <= REACH
     for cut in range(100, 200):
-        part = chosen_places(data[cut:-cut], data[cut:-cut] == 32) + cut
-        inside = whole[(whole >= cut + REACH) & (whole < len(data) - cut - REACH - 8)]
-        assert set(inside) <= set(part) and len(part) <= len(inside) + 2
+        part = cuts(data[cut:-cut]) + cut
+        inside = (whole >= cut + REACH + GEAR_BYTES) & (whole < len(data) - cut - REACH)
+        assert set(whole[inside]) == {p for p in part if cut + REACH + GEAR_BYTES <= p < len(data) - cut - REACH}
+
+
+def test_against_all_common_substrings(spark):
+    """On small texts: long common passages are found, and all that is found is common."""
+    rng = random.Random(12)
+    shared = [words(rng, rng.randrange(12, 70)) for _ in range(12)]
+    texts = {k: " ".join(rng.choice([words(rng, rng.randrange(1, 30)), rng.choice(shared)]) for _ in range(4)) for k in range(40)}
+    found = {r.doc_id: r.passages for r in repeated_passages(spark.createDataFrame([(k, t, 0) for k, t in texts.items()], SCHEMA)).collect()}
+    sure = 100 + 3 * REACH
+    for k, text in texts.items():
+        others = [t for n, t in texts.items() if n != k]
+        held = [any(text[a : a + sure] in t for t in others) for a in range(len(text) - sure + 1)]
+        assert k in found or not any(held)
+        marked = {c for p in found.get(k, []) for c in range(p.start, p.stop)}
+        assert all(marked & set(range(a, a + sure)) for a, h in enumerate(held) if h)
+        for p in found.get(k, []):
+            assert text[p.start : p.stop] in texts[p.first_doc_id] and p.first_doc_id <= k
 
 
 def test_text_without_spaces(spark):
@@ -85,7 +116,7 @@ def test_parts_with_different_holders_make_one_passage(spark):
     for k, _, size in rows[2::3]:
         own = found[k]
         assert {p.first_doc_id for p in own} == {k - 2, k - 1}
-        assert all(a.stop == b.start for a, b in zip(own, own[1:])) and own[-1].stop - own[0].start > size - 2 * (REACH + WORD)
+        assert all(a.stop == b.start for a, b in zip(own, own[1:])) and own[-1].stop - own[0].start > size - 3 * REACH
 
 
 def test_each_part_goes_to_its_smallest_holder():

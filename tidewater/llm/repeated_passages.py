@@ -1,16 +1,18 @@
-"""Passages that repeat across documents, by fingerprints at places the text itself chooses.
-
-In every stretch of ``REACH`` places the one with the smallest hash of its next
-eight bytes is chosen (Schleimer, Wilkerson and Aiken, "Winnowing", SIGMOD 2003).
-Beginnings of words go before other places, which serve where no word begins, as in
-Chinese or encoded data.  Around each chosen place lies a span of whole words with
-``least_chars`` characters or more, and spans are compared by a 96-bit digest.  A span
-holds everything that its choice depends on, so all documents with the same passage
-have the same spans in it.
-
-A passage that two documents hold is found for certain if it is longer than
-``least_chars`` characters by ``REACH + 2 * WORD`` bytes, and usually by ``REACH``.
-At either end of a found passage up to that many bytes may stay unnoticed.
+"""Passages that repeat across documents, by content-defined chunks.
+
+A gear hash rolls over the bytes of a text: it doubles with each byte and adds a value that
+belongs to the byte.  In sixteen bits it depends on the last sixteen bytes only.  In every
+stretch of ``REACH`` places the text is cut where the hash is smallest, so cuts depend on the
+text nearby, and an insertion moves none but those beside it.  Beginnings of words go before
+other places, which serve where no word begins, as in Chinese or encoded data.
+
+Each chunk is compared by a 96-bit digest, taken together with the bytes that decided its
+first cut and with the chunks after it, until they hold ``least_chars`` characters, since
+single chunks are short enough to recur by chance.
+
+A passage that two documents hold is found for certain if it is longer than ``least_chars``
+characters by ``3 * REACH`` bytes, and usually by half of that.  At both ends of a
+found passage together up to that many bytes may stay unnoticed.
 """
 
 from __future__ import annotations
@@ -24,13 +26,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.words import mix, text_bytes
-from tidewater.session import read_table
+from tidewater.session import materialize, read_table
 
-#: Places of which one is chosen, bytes in which a word's begin or end is looked for, and bytes in a hash.
-REACH, WORD, GRAM = 46, 32, 8
+#: Places among which one cut is made, and bytes that a gear hash depends on.
+REACH, GEAR_BYTES = 46, 16
+#: The value of each byte in gear hashes.
+GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 _SPAN = "doc_id bigint, start int, stop int, digest_a bigint, digest_b int"
 _PASSAGES = "doc_id bigint, passages array<struct<start: int, stop: int, first_doc_id: bigint>>"
-_NO_WORD, _NO_CHARACTER = np.uint32(1 << 31), np.uint32(2**32 - 1)
+_NO_WORD, _NO_CHARACTER = np.uint16(1 << 15), np.uint16(2**16 - 1)
+
+
+def gear_hashes(data: np.ndarray) -> np.ndarray:
+    """The rolling hash after each byte, for all places at once: sums over 2, 4, 8 and 16 bytes."""
+    hashes = GEAR[data]
+    n = 1
+    while n < GEAR_BYTES:
+        hashes[n:] += hashes[:-n] << np.uint16(n)
+        n *= 2
+    return hashes
 
 
 def _sliding(pick: Callable, values: np.ndarray, width: int) -> np.ndarray:
@@ -43,51 +57,50 @@ def _sliding(pick: Callable, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def chosen_places(data: np.ndarray, space: np.ndarray, reach: int = REACH) -> np.ndarray:
-    """Places with the smallest hash in some stretch of ``reach`` places; ``space`` marks white space.
+def cuts(data: np.ndarray, reach: int = REACH) -> np.ndarray:
+    """Places before which a text is cut: those with the smallest hash in some stretch of ``reach`` places.
 
-    Left out are places so near to an end of the text that some of these stretches aren't whole.
+    Before the first place nothing competes, so a passage that begins a text is cut wherever it is cut in
+    other texts.  The text's own begin and end are the first and the last places.
     """
-    if len(data) < 2 * reach + GRAM:
-        return np.zeros(0, np.int64)
-    grams = np.ndarray(len(data) - GRAM + 1, "<u8", data, strides=(1,)).copy()
-    hashes = (mix(grams) >> np.uint64(33)).astype(np.uint32)
-    n = len(hashes)
-    hashes[1:][~space[: n - 1] | space[1:n]] |= _NO_WORD
-    hashes[data[:n] & 0xC0 == 0x80] = _NO_CHARACTER
-    least = _sliding(np.minimum, hashes, reach)
-    places = np.flatnonzero(_sliding(np.maximum, least, reach) == hashes[reach - 1 : n - reach + 1]) + reach - 1
-    # Where a few characters repeat on and on, all these places begin alike, and some of them will do.
-    again = np.concatenate([[False], (np.diff(places) <= GRAM) & (np.diff(hashes[places]) == 0)])[: len(places)]
+    ends = np.array([0, len(data)])
+    if len(data) < reach + GEAR_BYTES:
+        return ends
+    # Entry k belongs to the cut after byte k + GEAR_BYTES - 1, the first one with a full hash before it.
+    hashes = gear_hashes(data)[GEAR_BYTES - 1 : -1] >> np.uint16(1)
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    hashes[~space[GEAR_BYTES - 1 : -1] | space[GEAR_BYTES:]] |= _NO_WORD
+    hashes[data[GEAR_BYTES:] & 0xC0 == 0x80] = _NO_CHARACTER
+    least = _sliding(np.minimum, np.pad(hashes, (reach - 1, 0), constant_values=_NO_CHARACTER), reach)
+    # A place is cut if its hash equals the minimum of a stretch that holds it.
+    highest = _sliding(np.maximum, np.pad(least, (0, reach - 1)), reach)
+    places = np.flatnonzero((highest == hashes) & (hashes != _NO_CHARACTER))
+    # Where a few characters repeat on and on, all these places have the same hash, and some of them will do.
+    again = np.diff(places, prepend=-len(data)) <= GEAR_BYTES
+    again[1:] &= hashes[places[1:]] == hashes[places[:-1]]
     if again.any():
         run = np.maximum.accumulate(np.where(again, 0, np.arange(len(places))))
         part = (places - places[run]) // max(reach // 2, 1)
         places = places[~again | (np.diff(part, prepend=0) != 0) | ~np.append(again[1:], False)]
-    return places
+    return np.concatenate([ends[:1], places + GEAR_BYTES, ends[1:]])
 
 
 def text_spans(data: np.ndarray, least_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last byte places of the spans of one text, and the characters before each byte."""
-    begins_character = data & 0xC0 != 0x80
+    """First and last byte places of the spans of one text, and the characters before each byte.
+
+    A span is a chunk, with the bytes that decided its first cut, and as many of the next ones as make
+    ``least_chars`` characters.  The last one reaches to the text's end.
+    """
     chars = np.zeros(len(data) + 1, np.int64)
-    np.cumsum(begins_character, out=chars[1:])
-    limits = np.append(np.flatnonzero(begins_character), len(data))
-    if len(limits) <= least_chars:
-        return limits[:0], limits[:0], chars
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    blanks = np.flatnonzero(space)
-    reach = min(REACH, least_chars)
-    places = chosen_places(data, space, reach)
-    # All that the choice depends on, and the last characters of the text.
-    low = limits[np.searchsorted(limits, np.append(places - reach + 1, limits[-1 - least_chars]))]
-    high = limits[np.searchsorted(limits, np.append(places + reach + GRAM - 1, len(data)))]
-    begins = np.append(0, blanks + 1)
-    word = begins[np.searchsorted(begins, low, side="right") - 1]
-    starts = np.append(0, np.where(low - word <= WORD, word, low))
-    least = np.maximum(limits[np.minimum(chars[starts] + least_chars, len(limits) - 1)], np.append(0, high))
-    ends = np.append(blanks, len(data))
-    word = ends[np.searchsorted(ends, least)]
-    stops = np.where(word - least <= WORD, word, least)
+    np.cumsum(data & 0xC0 != 0x80, out=chars[1:])
+    places = cuts(data, min(REACH, least_chars))
+    begins = np.maximum(places[:-1] - GEAR_BYTES, 0)
+    for _ in range(3):
+        begins -= data[begins] & 0xC0 == 0x80
+    starts = begins[chars[begins] + least_chars <= chars[-1]]
+    stops = places[np.searchsorted(chars[places], chars[starts] + least_chars)]
+    if len(starts) and stops[-1] < len(data):
+        starts, stops = np.append(starts, starts[-1]), np.append(stops, len(data))
     return starts, stops, chars
 
 
@@ -150,7 +163,7 @@ def repeated_passages(docs: DataFrame, least_chars: int = 100) -> DataFrame:
     all its rows.
     """
     rows = docs.where("doc_id is not null").selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text")
-    spans = rows.mapInArrow(_spans(least_chars), _SPAN)
+    spans = materialize(rows.mapInArrow(_spans(least_chars), _SPAN), "passage-spans")
     digest = ["digest_a", "digest_b"]
     shared = spans.groupBy(*digest).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last")
     found = spans.join(shared.drop("last"), digest).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "first_doc_id")).alias("spans"))
