@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.words import mix, text_bytes
-from tidewater.session import materialize, read_table
+from tidewater.session import read_table
 
 #: Places among which one cut is made, and bytes that a gear hash depends on.
 REACH, GEAR_BYTES = 46, 16
@@ -163,7 +163,8 @@ def repeated_passages(docs: DataFrame, least_chars: int = 100) -> DataFrame:
     all its rows.
     """
     rows = docs.where("doc_id is not null").selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text")
-    spans = materialize(rows.mapInArrow(_spans(least_chars), _SPAN), "passage-spans")
+    # Both uses below compute the spans, as storing them takes more room than the texts.
+    spans = rows.mapInArrow(_spans(least_chars), _SPAN)
     digest = ["digest_a", "digest_b"]
     shared = spans.groupBy(*digest).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last")
     found = spans.join(shared.drop("last"), digest).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "first_doc_id")).alias("spans"))
