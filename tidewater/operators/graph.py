@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.skew import DEFAULT_SKEW, SkewSettings, hot_keys, salted_join
+from tidewater.operators.skew import DEFAULT_SKEW, SkewSettings, fetch_hot, hot_from_counts, hot_keys, salted_join
 
 
 @dataclass(frozen=True)
@@ -111,11 +111,20 @@ def attach_both_endpoints(
     attrs: list[str],
     how: str = "left",
     settings: SkewSettings = DEFAULT_SKEW,
+    hot: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Attach both endpoints; hot ids of each end are counted on the plain edges."""
-    hot_dst = hot_keys(edges, "dst", settings)
-    with_src = attach_endpoint(edges, vertices, "src", attrs, how, settings)
-    return attach_endpoint(with_src, vertices, "dst", attrs, how, settings, hot=hot_dst)
+    """Attach both endpoints; hot ids of each end are counted on the plain edges, unless ``hot`` gives them."""
+    hot = hot or {"src": hot_keys(edges, "src", settings), "dst": hot_keys(edges, "dst", settings)}
+    with_src = attach_endpoint(edges, vertices, "src", attrs, how, settings, hot=hot["src"])
+    return attach_endpoint(with_src, vertices, "dst", attrs, how, settings, hot=hot["dst"])
+
+
+def hot_ends(vertices: DataFrame, settings: SkewSettings = DEFAULT_SKEW) -> dict[str, DataFrame]:
+    """Hot ids of each end of the edges, from the degrees of :func:`with_endpoints`."""
+    return {
+        end: fetch_hot(hot_from_counts(vertices.where("id is not null").select(F.col("id").alias(end), degree), end, degree, settings), settings)
+        for end, degree in (("src", "out_deg"), ("dst", "in_deg"))
+    }
 
 
 def triplets(
@@ -140,11 +149,11 @@ def aggregate_messages(
 
 
 def follower_entries(
-    vertices: DataFrame, edges: DataFrame, settings: SkewSettings = DEFAULT_SKEW
+    vertices: DataFrame, edges: DataFrame, settings: SkewSettings = DEFAULT_SKEW, hot: DataFrame | None = None
 ) -> DataFrame:
     """One row per in-edge whose source has a known age: ``dst, src, src_name, src_age``."""
     aged = vertices.where(F.col("age").isNotNull())
-    return attach_endpoint(edges.select("src", "dst"), aged, "src", ["name", "age"], "inner", settings)
+    return attach_endpoint(edges.select("src", "dst"), aged, "src", ["name", "age"], "inner", settings, hot)
 
 
 def oldest_follower_aggregate() -> Column:
@@ -156,9 +165,11 @@ def oldest_follower_aggregate() -> Column:
     ).alias("oldest")
 
 
-def subgraph(graph: Graph, keep: Column, settings: SkewSettings = DEFAULT_SKEW) -> Graph:
+def subgraph(
+    graph: Graph, keep: Column, settings: SkewSettings = DEFAULT_SKEW, hot: dict[str, DataFrame] | None = None
+) -> Graph:
     """Vertices passing ``keep`` and the edges whose two endpoints both pass."""
     kept = graph.vertices.where(keep)
     flags = kept.select("id", F.lit(True).alias("ok"))
-    edges = attach_both_endpoints(graph.edges, flags, ["ok"], "inner", settings)
+    edges = attach_both_endpoints(graph.edges, flags, ["ok"], "inner", settings, hot)
     return Graph(kept, edges.drop("src_ok", "dst_ok"))

@@ -120,10 +120,9 @@ def top_followed_persons(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
 # ---------------------------------------------------------------- follower statistics
 
-def _follower_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _follower_stats(graph: g.Graph, hot_src: DataFrame | None = None) -> DataFrame:
     """Per vertex with followers: the oldest follower and the mean follower age."""
-    graph = follower_graph(spark, tables_dir)
-    entries = g.follower_entries(graph.vertices, graph.edges)
+    entries = g.follower_entries(graph.vertices, graph.edges, hot=hot_src)
     return g.aggregate_messages(
         entries, "dst", [g.oldest_follower_aggregate(), F.avg("src_age").alias("mean_age")]
     )
@@ -190,10 +189,16 @@ def component_sizes_over_30(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profile
 
 def job_social_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per vertex: degrees, oldest follower, mean follower age, over-thirty component."""
-    vertices = all_vertices(spark, tables_dir)
-    stats = _follower_stats(spark, tables_dir)
-    components = components_over_30(spark, tables_dir)
+    """One row per vertex: degrees, oldest follower, mean follower age, over-thirty component.
+
+    The vertices with their degrees are stored once; all parts read them, and the degrees tell which ids are hot.
+    """
+    vertices = materialize(all_vertices(spark, tables_dir), "vertices")
+    graph = g.Graph(vertices.where("known").select("id", "name", "age"), follows(spark, tables_dir))
+    hot = g.hot_ends(vertices)
+    stats = _follower_stats(graph, hot["src"])
+    over_30 = g.subgraph(graph, F.col("age") > 30, hot=hot)
+    components = connected_components(over_30.vertices.select("id"), over_30.edges)
     # All three sides hold each id once, so these joins are co-partitioned and unskewed.
     joined = vertices.join(stats, "id", "left").join(components, "id", "left")
     return joined.select(
@@ -214,7 +219,7 @@ def _named(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def follower_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'<follower> is the oldest follower of <name>.' or '<name> does not have any followers.'"""
-    stats = _follower_stats(spark, tables_dir).select("id", "oldest")
+    stats = _follower_stats(follower_graph(spark, tables_dir)).select("id", "oldest")
     joined = _named(spark, tables_dir).join(stats, "id", "left")
     line = F.when(
         F.col("oldest").isNull(), F.concat(F.col("name"), F.lit(" does not have any followers."))
@@ -226,7 +231,7 @@ def follower_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_age_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'The average age of <name>'s followers is <m>.' or the no-followers sentence."""
-    stats = _follower_stats(spark, tables_dir).select("id", "mean_age")
+    stats = _follower_stats(follower_graph(spark, tables_dir)).select("id", "mean_age")
     joined = _named(spark, tables_dir).join(stats, "id", "left")
     line = F.when(
         F.col("mean_age").isNull(), F.concat(F.col("name"), F.lit(" does not have any followers."))

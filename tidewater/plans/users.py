@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.topk import top_k_distinct_keys, top_k_distinct_scores, top_k_per_group
-from tidewater.session import read_table, run_dir
+from tidewater.session import materialize, read_table, run_dir
 from tidewater.sinks.cells import user_cells, users_from_cells
 from tidewater.sinks.tables import write_and_read, write_quarantine
 from tidewater.sources import user_dump
 
 TOP_K = 10
+DAY_MS = 24 * 60 * 60 * 1000
+YEAR_MS = 365 * DAY_MS
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,6 +75,26 @@ def top_users_by_location(spark: SparkSession, tables_dir: str, k: int = TOP_K)
     return ranked.select("location", "position", "id", "reputation")
 
 
+def job_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What share of the users who joined in a year were still active one, two and more years later.
+
+    Users count for as many years as lie between their joining and the last access of anyone.
+    """
+    days = user_dump.user_days(_lines(spark, tables_dir))
+    users = days.groupBy("id").agg(F.min("created").alias("joined"), F.max("accessed").alias("last")).where("joined is not null and last is not null")
+    users = materialize(users.select("joined", "last"), "user-times")
+    end = users.agg(F.max("last")).first()[0]
+    cohort = F.year(F.date_from_unix_date(F.floor(F.col("joined") / DAY_MS).cast("int")))
+    whole_years = lambda until: F.floor((until - F.col("joined")) / YEAR_MS).cast("int")
+    # A few rows for each cohort, whatever the number of users.
+    spans = users.groupBy(cohort.alias("cohort"), whole_years(F.lit(end).cast("bigint")).alias("possible"), whole_years(F.col("last")).alias("stayed")).count()
+    years = spans.where("possible >= 1").select("*", F.explode(F.sequence(F.lit(1), F.col("possible"))).alias("years"))
+    counted = years.groupBy("cohort", "years").agg(
+        F.sum("count").alias("eligible"), F.sum(F.when(F.col("stayed") >= F.col("years"), F.col("count")).otherwise(0)).alias("active")
+    )
+    return counted.select("*", (F.col("active") / F.col("eligible")).alias("share"))
+
+
 # The results of the jobs above stated in SQL (DuckDB dialect).  Each
 # reads the ``user_dump`` table and shares the line classification below.
 
@@ -179,3 +201,22 @@ TOP_USERS_BY_LOCATION_SQL = _CLASSIFIED_LINES_SQL + """
 SELECT location, CAST(row_number() OVER (PARTITION BY location ORDER BY reputation DESC, id) AS INTEGER) AS position, id, reputation
 FROM located WHERE location <> '' QUALIFY position <= 10
 """
+
+JOB_USER_RETENTION_SQL = _CLASSIFIED_LINES_SQL + r"""
+, lines AS (
+  SELECT id, v[len(n) - list_position(list_reverse(n), 'CreationDate') + 1] AS c,
+         v[len(n) - list_position(list_reverse(n), 'LastAccessDate') + 1] AS a
+  FROM classified WHERE is_row AND id IS NOT NULL
+), days AS (
+  SELECT id, CASE WHEN regexp_full_match(c, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}') THEN TRY_CAST(c AS TIMESTAMP) END AS c,
+         CASE WHEN regexp_full_match(a, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}') THEN TRY_CAST(a AS TIMESTAMP) END AS a
+  FROM lines
+), users AS (
+  SELECT id, min(c) AS joined, max(a) AS last FROM days GROUP BY id HAVING joined IS NOT NULL AND last IS NOT NULL
+)
+SELECT CAST(year(joined) AS INTEGER) AS cohort, CAST(y AS INTEGER) AS years, count(*) AS eligible,
+       count(*) FILTER (last >= joined + to_days(CAST(365 * y AS INTEGER))) AS active, active / eligible AS share
+FROM users, range(1, 100) t(y)
+WHERE joined + to_days(CAST(365 * y AS INTEGER)) <= (SELECT max(last) FROM users)
+GROUP BY ALL
+"""

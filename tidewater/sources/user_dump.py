@@ -8,7 +8,7 @@ two filters of the same projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import strict_int, strict_long
@@ -79,6 +79,20 @@ def located_users(lines: DataFrame, line: str = "line") -> DataFrame:
     return users.select(attribute("Location").alias("location"), "id", "reputation").where(F.col("location") != "")
 
 
+def user_days(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``id, created, accessed`` of each row line with a valid id; times in milliseconds since 1970 (UTC), null if not real ones."""
+
+    def millis(name: str) -> Column:
+        raw = attribute(name)
+        # Times look like 2015-03-01T09:30:00.123.
+        whole = raw.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z")
+        return F.when(whole, F.unix_millis(F.concat(raw, F.lit("Z")).try_cast("timestamp")))
+
+    users = with_attribute_arrays(lines, line).where(is_row_line(F.col(line)))
+    days = users.select(strict_long(attribute("Id")).alias("id"), millis("CreationDate").alias("created"), millis("LastAccessDate").alias("accessed"))
+    return days.where("id is not null")
+
+
 def decoded_text(lines: DataFrame, line: str = "line") -> DataFrame:
     """Display name, location and about-me of valid users with XML escapes decoded."""
     return (
