@@ -8,7 +8,7 @@ folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +68,11 @@ class KeyedUpsertTable:
         summed = both.groupBy(*[n for n in names if n != total]).agg(F.sum(total).alias(total), F.max("new").alias("new"))
         self.write_batch(summed.where("new"), batch_id)
 
+    def merge_batch(self, batch: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Store the rows that ``merge`` makes of the table before this batch and the batch."""
+        earlier = self._rows_before(batch.sparkSession, batch_id).drop(BATCH_COLUMN)
+        self.write_batch(merge(earlier, batch), batch_id)
+
     def _current(self, rows: DataFrame) -> DataFrame:
         """One row per key; the aggregation combines map-side before the shuffle."""
         row = F.max_by(F.struct(*self._stored.names), F.col(self.order)).alias("row")
