@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.llm import near_duplicates
 from tidewater.llm.near_duplicates import SetPairs, drop_near_duplicates, near_duplicate_groups
@@ -131,3 +132,20 @@ def test_links_stay_in_proportion_to_a_group(spark, monkeypatch, kind):
     got = near_duplicate_groups(docs, node_size=64).collect()
     assert len({r.component_id for r in got}) == (1 if kind == "near copies" else len(texts))
     assert dict(counted)["near-duplicates-bundles"].count() < 16 * len(texts)  # one for each tree
+
+
+def test_all_documents_of_a_large_node_meet(spark):
+    """Documents that no further token separates are compared in full, however many they are."""
+    rng = np.random.default_rng(3)
+    tokens = rng.integers(0, 1 << 30, size=(40, near_duplicates.TOKENS))
+    tokens[:, :2] = 7
+    reps = spark.createDataFrame([(i, t.tolist()) for i, t in enumerate(tokens)], "doc_id bigint, tokens array<int>")
+    nodes, _ = near_duplicates._nodes(reps, trees=1, node_size=8, levels=0, branches=2)
+    met, sizes = set(), []
+    for r in nodes.groupBy("node", "part").agg(F.collect_set("doc_id").alias("ids")).collect():
+        met |= {(a, b) for a in r.ids for b in r.ids if a < b}
+        sizes.append(len(r.ids))
+    # One document is the pivot, which all others have been compared with before.
+    rest = sorted({x for pair in met for x in pair})
+    assert len(rest) == 39 and met == {(a, b) for a in rest for b in rest if a < b}
+    assert max(sizes) < 39

@@ -11,8 +11,8 @@ similarity join", ICDE 2018):
 3. In a node with more than ``node_size`` documents, all are compared with one of them,
    the pivot.  Those close to it are done, as whatever resembles them resembles the pivot
    too.  So a large group of near copies costs one link each.  The others branch on
-   further tokens; what still doesn't separate after ``levels`` branchings is dealt into
-   random parts of that size, anew in every tree.
+   further tokens.  What still doesn't separate after ``levels`` branchings is cut into
+   parts of that size, and every two parts are compared, so that all documents meet.
 4. Nodes compare minwise tokens against a lower bound far below the wanted
    similarity (``loose``), which only bundles documents into clusters.
 5. Within each cluster the full shingle sets are compared and only links of the
@@ -32,7 +32,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.words import mix, shingle_sets
@@ -188,6 +188,12 @@ def _confirmed_links(percent: int):
     return run
 
 
+def _part_pairs(own: Column, parts: Column) -> Column:
+    """Pairs ``(low, high)`` of parts in which a member of part ``own`` meets those of all ``parts``."""
+    others = F.filter(F.sequence(F.lit(0), parts - 1), lambda k: (k != own) | (parts == 1))
+    return F.transform(others, lambda k: F.struct(F.least(k, own).alias("low"), F.greatest(k, own).alias("high")))
+
+
 def _around_pivots(large: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links between the documents of large nodes and their node's pivot, and who isn't close to it."""
     # The same pivot in most trees, as it comes first in all nodes that hold it.
@@ -230,8 +236,9 @@ def _nodes(reps: DataFrame, trees: int, node_size: int, levels: int, branches: i
         further = F.array(*[F.xxhash64("node", p, F.element_at("tokens", p + 1)) for p in picked])
         here = materialize(met(apart.select(*_MEMBER, F.explode(further).alias("node"))), "near-duplicates-nodes")
         found = found.unionByName(here.where(F.col("n") <= node_size))
-    part = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("n") / node_size))
-    return found.select("node", part.alias("part"), *_MEMBER), links
+    parts = F.ceil(F.col("n") / node_size).cast("int")
+    own = F.pmod(F.xxhash64("doc_id", "node"), parts).cast("int")
+    return found.select("node", F.explode(_part_pairs(own, parts)).alias("part"), *_MEMBER), links
 
 
 def near_duplicate_groups(
@@ -299,11 +306,7 @@ def _confirm(docs: DataFrame, reps: DataFrame, clusters: DataFrame, percent: int
     sized = clusters.join(reps.select("doc_id", "n_shingles"), "doc_id")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    # A block meets itself and every other block once: pair (low, high).
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, own).alias("low"), F.greatest(k, own).alias("high"))
-    )
-    placed = sized.join(blocks, "component").select("doc_id", "n_shingles", "component", pairs.alias("places"))
+    placed = sized.join(blocks, "component").select("doc_id", "n_shingles", "component", _part_pairs(own, F.col("blocks")).alias("places"))
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     sets = placed.join(texts, "doc_id").select("doc_id", "n_shingles", "component", "places", "text").mapInArrow(
         _sets, "doc_id bigint, n_shingles bigint, component bigint, places array<struct<low:int,high:int>>, shingles binary"
