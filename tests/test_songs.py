@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions.sets import passes_threshold, token_set
+from tidewater.operators import similarity
 from tidewater.operators.similarity import least_common, similar_items
 from tidewater.operators.skew import SkewSettings
 from tidewater.plans import songs
@@ -115,6 +116,23 @@ def test_identical_copies_stay_output_sized(spark):
     assert got.count() == 400
 
 
+@pytest.mark.parametrize("include_same", [False, True])
+def test_stored_rows_follow_items_and_not_pairs(spark, monkeypatch, include_same):
+    # 40 songs with one tag set and 20 with a similar one, in blocks of 7.
+    rows = [(i, f"t{i % 50}", "a", list(range(9 if i < 40 else 10))) for i in range(60)]
+    stored, store = [], similarity.materialize
+
+    def counted(df, label):
+        out = store(df, label)
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(similarity, "materialize", counted)
+    got = [(r.src, r.dst) for r in similar_items(_items(spark, rows), 0.7, include_same=include_same, block=7).collect()]
+    assert len(got) == len(set(got)) and set(got) == set(_brute(rows, 0.7, include_same))
+    assert max(stored) <= 60
+
+
 def test_pic_separates_planted_clusters(spark):
     from pyspark.ml.clustering import PowerIterationClustering
 
