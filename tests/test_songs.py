@@ -133,6 +133,15 @@ def test_stored_rows_follow_items_and_not_pairs(spark, monkeypatch, include_same
     assert max(stored) <= 60
 
 
+def test_minhash_keeps_sets_apart_that_share_frequent_elements(spark):
+    rng = random.Random(4)
+    data = [(i, ["x", "y", *{f"e{rng.randrange(5000)}" for _ in range(6)}]) for i in range(300)]
+    numbered = similarity._numbered_sets(spark.createDataFrame(data, "id long, tags array<string>"))
+    keys = similarity._minhash_buckets(numbered, similarity.BANDS, similarity.ROWS).select("id", "key")
+    met = keys.join(keys.withColumnRenamed("id", "other"), "key").where("id < other").select("id", "other").distinct().count()
+    assert met < 0.01 * 300 * 299 / 2
+
+
 def test_pic_separates_planted_clusters(spark):
     from pyspark.ml.clustering import PowerIterationClustering
 
