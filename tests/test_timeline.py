@@ -38,3 +38,18 @@ def test_any_order_and_restarts(spark, scratch):
             seen = sorted({(t, i, a) for i, a, t in arrived if (person, a) in links}, reverse=True)[:4]
             want |= {(person, n, i, a, t) for n, (t, i, a) in enumerate(seen, 1)}
         assert got == want
+
+
+def test_posts_sent_to_followers_are_not_searched_for_copies(spark, monkeypatch, scratch):
+    """There are many more of them than posts or links, and links and posts that are there once make no copies."""
+    ranked = []
+    top = timeline.top_k_per_group
+    monkeypatch.setattr(timeline, "top_k_per_group", lambda df, *rest: ranked.append(df._jdf.queryExecution().analyzed().nodeName()) or top(df, *rest))
+    rows = [(10, 1, datetime(2020, 1, 1)), (10, 1, datetime(2020, 1, 1)), (11, 1, datetime(2020, 1, 2))]
+    spark.createDataFrame(rows, timeline.AUTHORED_POST_SCHEMA).write.parquet(f"{scratch}/posts")
+    stream = spark.readStream.schema(timeline.AUTHORED_POST_SCHEMA).parquet(f"{scratch}/posts")
+    links = spark.createDataFrame([(2, 1), (3, 1)], "src bigint, dst bigint")
+    got = timeline.run_home_timelines(stream, links, f"{scratch}/work").collect()
+    assert sorted((r.person_id, r.position, r.post_id) for r in got) == [(2, 1, 11), (2, 2, 10), (3, 1, 11), (3, 2, 10)]
+    # The posts of a batch, those sent, and those joined with earlier timelines.
+    assert [name in ("Distinct", "Deduplicate") for name in ranked[:3]] == [True, False, True]

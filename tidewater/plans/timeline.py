@@ -25,10 +25,9 @@ TIMELINE_SCHEMA = StructType([
 
 
 def _newest(posts: DataFrame, owner: str, length: int) -> DataFrame:
-    """The newest posts of each ``owner``, ties to the greater post id; copies count once."""
-    columns = [c for c in posts.columns if c != "position"]
+    """The newest posts of each ``owner``, ties to the greater post id.  ``posts`` holds each of them once."""
     order = [F.col("created_at").desc(), F.col("post_id").desc()]
-    return top_k_per_group(posts.select(*columns).distinct(), [owner], order, length)
+    return top_k_per_group(posts, [owner], order, length)
 
 
 def run_home_timelines(stream: DataFrame, links: DataFrame, work: str, length: int = LENGTH) -> DataFrame:
@@ -44,12 +43,13 @@ def run_home_timelines(stream: DataFrame, links: DataFrame, work: str, length: i
     table.create_if_absent(spark)
 
     def merge(earlier: DataFrame, batch: DataFrame) -> DataFrame:
-        posts = _newest(batch.select(F.col("person_id").alias("author_id"), "post_id", "created_at"), "author_id", length)
+        posts = _newest(batch.select(F.col("person_id").alias("author_id"), "post_id", "created_at").distinct(), "author_id", length)
         sent = salted_join(links.select(F.col("src").alias("person_id"), F.col("dst").alias("author_id")), posts.drop("position"), "author_id")
+        # Each link and each post is there once, so what is sent holds no copies to look for.
         new = _newest(sent, "person_id", length).drop("position")
         # Timelines never get shorter, so each stored place is overwritten.
         touched = earlier.join(new.select("person_id").distinct(), "person_id", "left_semi")
-        return _newest(new.unionByName(touched.drop("position")), "person_id", length)
+        return _newest(new.unionByName(touched.drop("position")).distinct(), "person_id", length)
 
     runner.run(stream, lambda batch, batch_id: table.merge_batch(batch, batch_id, merge), f"{work}/checkpoint", "append")
     return table.latest(spark)
