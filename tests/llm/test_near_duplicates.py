@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import random
 import re
 
@@ -149,3 +150,22 @@ def test_all_documents_of_a_large_node_meet(spark):
     rest = sorted({x for pair in met for x in pair})
     assert len(rest) == 39 and met == {(a, b) for a in rest for b in rest if a < b}
     assert max(sizes) < 39
+
+
+def test_large_nodes_lose_no_partner(spark):
+    """Similar documents meet in a large node, even if they agree in few tokens of it and the others resemble its pivot."""
+    rng = np.random.default_rng(4)
+    template = rng.integers(0, 1 << 30, size=near_duplicates.TOKENS)
+    tokens = rng.integers(0, 1 << 30, size=(200, near_duplicates.TOKENS))
+    # Made-up sketches: most agree with a template in half of their tokens, and 40 pairs only with each other.
+    tokens[:120, ::2] = template[::2]
+    tokens[121::2, 16:] = tokens[120::2, 16:]
+    tokens[:, :2] = 7
+    reps = spark.createDataFrame([(i, t.tolist()) for i, t in enumerate(tokens)], "doc_id bigint, tokens array<int>")
+    defaults = {k: v.default for k, v in inspect.signature(near_duplicate_groups).parameters.items() if k in ("levels", "branches")}
+    nodes, pivots = near_duplicates._nodes(reps, trees=1, node_size=16, **defaults)
+    met = {(a, b) for r in nodes.groupBy("node", "part").agg(F.collect_set("doc_id").alias("ids")).collect() for a in r.ids for b in r.ids}
+    tied = {x for links in pivots for r in links.collect() for x in r}
+    missed = [(a, b) for a in range(200) for b in range(a) if (a, b) not in met and not {a, b} <= tied]
+    # One document is the pivot, which all others have been compared with before.
+    assert not missed or len(set.intersection(*map(set, missed))) == 1

@@ -10,9 +10,9 @@ similarity join", ICDE 2018):
    minwise tokens.  Documents that end in one node are compared.
 3. In a node with more than ``node_size`` documents, all are compared with one of them,
    the pivot.  Those close to it are done, as whatever resembles them resembles the pivot
-   too.  So a large group of near copies costs one link each.  The others branch on
-   further tokens.  What still doesn't separate after ``levels`` branchings is cut into
+   too.  So a large group of near copies costs one link each.  The others are cut into
    parts of that size, and every two parts are compared, so that all documents meet.
+   Only parts whose documents are all linked to the pivot, and so to each other, needn't meet.
 4. Nodes compare minwise tokens against a lower bound far below the wanted
    similarity (``loose``), which only bundles documents into clusters.
 5. Within each cluster the full shingle sets are compared and only links of the
@@ -188,9 +188,13 @@ def _confirmed_links(percent: int):
     return run
 
 
-def _part_pairs(own: Column, parts: Column) -> Column:
-    """Pairs ``(low, high)`` of parts in which a member of part ``own`` meets those of all ``parts``."""
-    others = F.filter(F.sequence(F.lit(0), parts - 1), lambda k: (k != own) | (parts == 1))
+def _part_pairs(own: Column, parts: Column, linked: Column | None = None) -> Column:
+    """Pairs ``(low, high)`` of parts in which a member of part ``own`` meets those of all ``parts``.
+
+    The last ``linked`` parts needn't meet each other.
+    """
+    free = parts if linked is None else parts - linked
+    others = F.filter(F.sequence(F.lit(0), parts - 1), lambda k: ((k != own) | (parts == 1)) & (F.least(k, own) < free))
     return F.transform(others, lambda k: F.struct(F.least(k, own).alias("low"), F.greatest(k, own).alias("high")))
 
 
@@ -205,7 +209,9 @@ def _around_pivots(large: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     linked = F.col("equal") >= _PIVOT_LEAST
     links = compared.where(linked & (F.col("doc_id") != F.col("pivot"))).select(F.col("doc_id").alias("src"), F.col("pivot").alias("dst"))
-    apart = compared.where(F.col("equal") < _CLOSE).withColumn("bundle", F.when(linked, F.col("pivot")).otherwise(F.col("bundle")))
+    apart = compared.where(F.col("equal") < _CLOSE).withColumn("linked", linked).withColumn(
+        "bundle", F.when(linked, F.col("pivot")).otherwise(F.col("bundle"))
+    )
     return links, apart
 
 
@@ -222,7 +228,8 @@ def _nodes(reps: DataFrame, trees: int, node_size: int, levels: int, branches: i
     here = met(reps.select("doc_id", F.explode(pairs).alias("node")))
     own = reps.select("doc_id", "tokens", F.col("doc_id").alias("bundle"))
     here = materialize(here.join(own, "doc_id"), "near-duplicates-nodes")
-    found, links = here.where(F.col("n") <= node_size), []
+    whole = F.array(F.struct(F.lit(0).alias("low"), F.lit(0).alias("high")))
+    found, links = here.where(F.col("n") <= node_size).select("node", F.explode(whole).alias("part"), *_MEMBER), []
     for level in range(levels + 1):
         large = here.where(F.col("n") > node_size)
         if large.isEmpty():
@@ -230,15 +237,24 @@ def _nodes(reps: DataFrame, trees: int, node_size: int, levels: int, branches: i
         near, apart = _around_pivots(large)
         links.append(near)
         if level == levels:
-            found = found.unionByName(met(apart.select("node", *_MEMBER)))
+            found = found.unionByName(_parts(apart, node_size))
             break
         picked = [F.pmod(F.xxhash64("node", F.lit(level), F.lit(b)), F.lit(TOKENS)).cast("int") for b in range(branches)]
         further = F.array(*[F.xxhash64("node", p, F.element_at("tokens", p + 1)) for p in picked])
         here = materialize(met(apart.select(*_MEMBER, F.explode(further).alias("node"))), "near-duplicates-nodes")
-        found = found.unionByName(here.where(F.col("n") <= node_size))
-    parts = F.ceil(F.col("n") / node_size).cast("int")
-    own = F.pmod(F.xxhash64("doc_id", "node"), parts).cast("int")
-    return found.select("node", F.explode(_part_pairs(own, parts)).alias("part"), *_MEMBER), links
+        found = found.unionByName(here.where(F.col("n") <= node_size).select("node", F.explode(whole).alias("part"), *_MEMBER))
+    return found, links
+
+
+def _parts(apart: DataFrame, node_size: int) -> DataFrame:
+    """``(node, part, doc_id, tokens, bundle)``: all of a node meet, but those linked to its pivot only meet the others."""
+    size = lambda linked: F.ceil(F.count_if(linked) / node_size).cast("int")
+    sizes = apart.groupBy("node").agg(size(~F.col("linked")).alias("free"), size(F.col("linked")).alias("tied")).where("free > 0")
+    own = F.when(F.col("linked"), F.col("free") + F.pmod(F.xxhash64("doc_id", "node"), F.col("tied"))).otherwise(
+        F.pmod(F.xxhash64("doc_id", "node"), F.col("free"))
+    ).cast("int")
+    places = _part_pairs(own, F.col("free") + F.col("tied"), F.col("tied"))
+    return apart.join(sizes, "node").select("node", F.explode(places).alias("part"), *_MEMBER)
 
 
 def near_duplicate_groups(
@@ -246,7 +262,7 @@ def near_duplicate_groups(
     percent: int = 75,
     trees: int = 16,
     node_size: int = 1024,
-    levels: int = 2,
+    levels: int = 0,
     branches: int = 2,
     loose: float = 0.45,
     block_shingles: int = 1_000_000,
@@ -260,6 +276,10 @@ def near_duplicate_groups(
     are linked with nothing.  A ``doc_id`` that occurs in several rows counts
     once, with its longest text.  Rows without ``doc_id`` are linked with nothing
     and come back with a null ``component_id``, kept.  Other columns are ignored.
+
+    All documents of a large node are compared.  With ``levels`` above 0 it is split that often by
+    ``branches`` further tokens instead, which is faster where very many texts share a template, but
+    misses more links.
     """
     spark = docs.sparkSession
     sketched = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(_sketches, _SKETCH)
