@@ -5,13 +5,16 @@ from __future__ import annotations
 import inspect
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm import near_duplicates
 from tidewater.llm.near_duplicates import SetPairs, drop_near_duplicates, near_duplicate_groups
+from tidewater.llm.words import shingle_sets
 
 SCHEMA = "doc_id bigint, text string, component_id string"
 
@@ -169,3 +172,14 @@ def test_large_nodes_lose_no_partner(spark):
     missed = [(a, b) for a in range(200) for b in range(a) if (a, b) not in met and not {a, b} <= tied]
     # One document is the pivot, which all others have been compared with before.
     assert not missed or len(set.intersection(*map(set, missed))) == 1
+
+
+def test_memory_follows_a_group_of_texts():
+    """Hashing a batch of many texts takes far less memory than the batch would at once."""
+    texts = pa.array([" ".join(f"w{i * k}" for k in range(300)) for i in range(8000)])
+    tracemalloc.start()
+    for _ in shingle_sets(texts):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * texts.nbytes

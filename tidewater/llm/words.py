@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 _SPACE = np.zeros(256, dtype=bool)
