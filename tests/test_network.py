@@ -70,3 +70,12 @@ def test_every_path_is_formed_once(spark, cell):
 def test_recommendations_match_sql(spark, request, which):
     tables = request.getfixturevalue(which)
     assert_matches_sql(network.follower_recommendations(spark, tables), network.FOLLOWER_RECOMMENDATIONS_SQL, tables)
+
+
+def test_only_changes_that_matter_are_passed_on(spark):
+    """Vertex 1 passes its change on to 2; that of 3 is too small and waits."""
+    _, lists = module._targets(spark.createDataFrame([(1, 2), (3, 4)], "src long, dst long"), 10)
+    rows = [(1, 1, 1, 1.0, 0.5, 0.0), (2, None, None, 1.0, 0.0, 0.0), (3, 1, 1, 1.0, 0.0, 1e-9), (4, None, None, 1.0, 0.0, 0.0)]
+    state = spark.createDataFrame(rows, "id long, outs long, cells int, value double, due double, kept double")
+    got = {r.id: (r.value, r.due, r.kept) for r in module._pass_on(state, lists, 1e-6, 0.85).collect()}
+    assert got == {1: (1.0, 0.0, 0.0), 2: (1.425, 0.425, 0.0), 3: (1.0, 0.0, 1e-9), 4: (1.0, 0.0, 0.0)}
