@@ -185,3 +185,11 @@ def test_approx_edges_are_exact_and_recall(spark, sf_mid):
     approx = {(r.src, r.dst): r.weight for r in songs.similar_song_edges_approx(spark, sf_mid).collect()}
     assert all(k in exact and exact[k] == approx[k] for k in approx)
     assert len(approx) >= 0.9 * len(exact)
+
+
+def test_unfiltered_edges_carry_no_titles(spark, sf_small, monkeypatch):
+    stored = {}
+    write = similarity.materialize
+    monkeypatch.setattr(similarity, "materialize", lambda df, name: stored.setdefault(name, write(df, name)))
+    assert songs.similar_song_edges_with_same(spark, sf_small).columns == ["src", "dst", "weight"]
+    assert "title" not in stored["set-blocks"].schema.simpleString()
