@@ -133,10 +133,26 @@ def test_stored_rows_follow_items_and_not_pairs(spark, monkeypatch, include_same
     assert max(stored) <= 60
 
 
+def test_pairs_of_similar_sets_are_not_stored(spark, monkeypatch):
+    # 30 songs whose sets lack one tag each: all 435 pairs are similar.
+    rows = [(i, f"t{i}", "a", [x for x in range(30) if x != i]) for i in range(30)]
+    stored, store = [], similarity.materialize
+
+    def counted(df, label):
+        out = store(df, label)
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(similarity, "materialize", counted)
+    got = similar_items(_items(spark, rows), 0.7)
+    assert got.count() == 30 * 29
+    assert max(stored) <= 30
+
+
 def test_minhash_keeps_sets_apart_that_share_frequent_elements(spark):
     rng = random.Random(4)
     data = [(i, ["x", "y", *{f"e{rng.randrange(5000)}" for _ in range(6)}]) for i in range(300)]
-    numbered = similarity._numbered_sets(spark.createDataFrame(data, "id long, tags array<string>"))
+    numbered = similarity.numbered_sets(spark.createDataFrame(data, "id long, tags array<string>"))
     keys = similarity._minhash_buckets(numbered, similarity.BANDS, similarity.ROWS).select("id", "key")
     met = keys.join(keys.withColumnRenamed("id", "other"), "key").where("id < other").select("id", "other").distinct().count()
     assert met < 0.01 * 300 * 299 / 2
