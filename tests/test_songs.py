@@ -149,6 +149,21 @@ def test_pairs_of_similar_sets_are_not_stored(spark, monkeypatch):
     assert max(stored) <= 30
 
 
+def test_components_store_few_of_the_similar_sets(spark, scratch, monkeypatch):
+    # 30 songs whose sets lack one tag each: all 435 pairs are similar, and 29 links join them.
+    tables = {
+        "songs": ([(i, f"t{i}", "a") for i in range(30)], "song_id long, title string, artist string"),
+        "song_tags": ([(i, " ".join(str(x) for x in range(30) if x != i)) for i in range(30)], "song_id long, line string"),
+        "tag_dictionary": ([(x, f"{x}, tag{x}") for x in range(30)], "line_no long, line string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    stored, store = {}, songs.materialize
+    monkeypatch.setattr(songs, "materialize", lambda df, name: stored.setdefault(name, store(df, name)))
+    assert {r.component for r in songs.similar_song_components(spark, scratch).collect()} == {0}
+    assert stored["similar-sets"].count() <= 30
+
+
 def test_minhash_keeps_sets_apart_that_share_frequent_elements(spark):
     rng = random.Random(4)
     data = [(i, ["x", "y", *{f"e{rng.randrange(5000)}" for _ in range(6)}]) for i in range(300)]
